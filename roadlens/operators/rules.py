@@ -26,12 +26,9 @@ from roadlens.config import (
 from roadlens.functions.time import epoch_seconds, local_hour, local_weekday
 from roadlens.schemas import EVENT_COLUMNS
 
-_FALSE = F.lit(False)
-
-
 def _known(flag: Column) -> Column:
     """A null condition counts as false."""
-    return F.coalesce(flag, _FALSE)
+    return F.coalesce(flag, F.lit(False))
 
 
 def _speed() -> Column:
