@@ -37,6 +37,7 @@ def list_container(spark: SparkSession, path: str, container: str | None = None)
 
     Uses Spark's binaryFile source: listing is distributed for large folders, and
     `content` is only read for files whose rows reach a step that uses it.
+    Zero-byte files are not listed, which matches the rule that empty files never count.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     name = container if container is not None else path.rstrip("/").rsplit("/", 1)[-1]
@@ -95,9 +96,8 @@ def json_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     text = strip_bom(utf8_text(F.col("content")))
     trimmed = strip_json_space(text)
     whole = is_single_json_value(text)
-    elements = F.transform(F.from_json(text, "array<variant>"), lambda e: F.to_json(e))
     documents = (
-        F.when(whole & trimmed.startswith("["), elements)
+        F.when(whole & trimmed.startswith("["), _array_objects(text))
         .when(whole, F.array(trimmed))
         .otherwise(candidate_lines(text))
     )
@@ -107,6 +107,19 @@ def json_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+def _array_objects(text):
+    """Object elements of a JSON array, each as its own JSON text.
+
+    Elements are read twice, as text (which keeps each object's own spelling) and
+    as variants (which keep the JSON type, so a string holding `{...}` is not
+    mistaken for an object).
+    """
+    texts = F.from_json(text, "array<string>")
+    kinds = F.transform(F.from_json(text, "array<variant>"), lambda e: F.to_json(e).startswith("{"))
+    pairs = F.arrays_zip(texts.alias("text"), kinds.alias("is_object"))
+    return F.transform(F.filter(pairs, lambda p: p["is_object"]), lambda p: p["text"])
+
+
 def decode_records(records: DataFrame, schema: StructType, keep: list[str] | None = None) -> DataFrame:
     """Typed fields of each record by exact key, with the tolerant conversions of
     `roadlens.functions.lenient`; unknown keys are ignored, repeated records kept."""
