@@ -95,17 +95,24 @@ def speed_histogram(df: DataFrame, bins: int = 20, column: str = "speed_kmh") ->
 
     Bin b (1-based) covers [lo + (b-1)w, lo + bw) with w = (hi - lo) / bins; the
     greatest value goes in the last bin, and when lo = hi every value is in bin 1.
-    Null and NaN speeds are skipped; empty bins give no row. lo and hi come from a
-    scalar subquery, so the plan is one aggregation over the data plus a tiny one.
+    Null and NaN speeds are skipped; empty bins give no row.
+
+    The records are first counted per distinct speed (a partial aggregate, so the
+    shuffle carries at most one row per speed and task). lo and hi are a scalar
+    subquery over those counts, and the bins are summed from them, so the records
+    are read once and the global figures come from a small table.
     """
     speed = F.col(column)
-    values = df.where(speed.isNotNull() & ~F.isnan(speed)).select(speed.cast("double").alias("v"))
-    stats = values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+    per_speed = (
+        df.where(speed.isNotNull() & ~F.isnan(speed))
+        .groupBy(speed.cast("double").alias("v"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    bounds = per_speed.select(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     width = (hi - lo) / F.lit(bins)
     index = F.when(width > 0, F.least(F.floor((F.col("v") - lo) / width) + 1, F.lit(bins))).otherwise(1)
-    counted = values.groupBy(index.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counted = per_speed.groupBy(index.cast("int").alias("bin")).agg(F.sum("n").alias("count"))
     return counted.select(
         "bin",
         (lo + (F.col("bin") - 1) * width).alias("bin_start"),

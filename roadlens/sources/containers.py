@@ -29,7 +29,9 @@ from roadlens.functions.json_text import (
     utf8_text,
 )
 from roadlens.functions.lenient import raw_schema, typed_fields
+from roadlens.functions.planning import compute_once
 from roadlens.schemas import RECORD_SCHEMA, SUMMARY_SCHEMA
+from roadlens.sources.tables import spread
 
 
 def list_container(spark: SparkSession, path: str, container: str | None = None) -> DataFrame:
@@ -102,7 +104,9 @@ def json_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
         .otherwise(candidate_lines(text))
     )
     objects = F.filter(documents, lambda d: d.startswith("{"))
-    return files.select("path", *keep, F.posexplode(objects).alias("_pos", "record")).select(
+    return spread(files.select("path", *keep, "content")).select(
+        "path", *keep, F.posexplode(objects).alias("_pos", "record")
+    ).select(
         "path", *keep, (F.col("_pos") + 1).cast("int").alias("ordinal"), "record"
     )
 
@@ -125,7 +129,8 @@ def decode_records(records: DataFrame, schema: StructType, keep: list[str] | Non
     `roadlens.functions.lenient`; unknown keys are ignored, repeated records kept."""
     keep = keep if keep is not None else ["path", "ordinal"]
     raw = F.from_json(F.col("record"), raw_schema(schema))
-    return records.select(*keep, raw.alias("_raw")).select(*keep, *typed_fields(F.col("_raw"), schema))
+    parsed = compute_once(records, keep, {"_raw": raw})
+    return parsed.select(*keep, *typed_fields(F.col("_raw"), schema))
 
 
 def load_violation_snapshot(files: DataFrame, max_files: int = SNAPSHOT_FILES["violations"]) -> DataFrame:

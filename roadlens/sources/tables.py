@@ -56,3 +56,20 @@ def read_table_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_source_path(path))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give CPU-heavy per-row work (JSON parsing) at least `min_partitions` tasks.
+
+    A table stored as a few large Parquet row groups scans as a few tasks, and
+    parsing in them would leave most cores idle. Such input is dealt round-robin
+    to the cluster's default parallelism. Input that already scans as enough tasks,
+    as any large table does, is returned unchanged, so it costs no shuffle. Streams
+    are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
