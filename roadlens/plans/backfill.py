@@ -1,9 +1,11 @@
 """Batch reprocessing of stored passages into the violation-record and summary tables.
 
-The backfill judges and cleans every passage once, then writes both tables from
-that one cleaned input. The cleaned rows are checkpointed to the shared folder so
-the two writes do not judge the passages twice, and so a lost executor does not
-force a rerun from the raw scan.
+The backfill judges and cleans the passages and writes both tables from the same
+cleaned plan. Each write re-reads the columnar passage scan (pruned to the columns
+it needs) rather than caching or checkpointing every cleaned row: judging is a
+cheap projection, while materialising the cleaned rows would serialise the whole
+table once more. The lineage is a scan and a projection, so a lost executor only
+recomputes its own scan splits.
 
 Both tables are partitioned by event date and written with dynamic partition
 overwrite: rerunning over the same passages replaces the dates it covers and
@@ -36,7 +38,7 @@ def write_date_partitioned(df: DataFrame, path: str, date_of: str) -> None:
 
 def run_backfill(passages: DataFrame, records_path: str, summaries_path: str) -> None:
     """Judge, clean and write violation records and five-minute summaries."""
-    cleaned = clean_records(enrich(passages)).checkpoint(eager=True)
+    cleaned = clean_records(enrich(passages))
     write_date_partitioned(violation_records(cleaned), records_path, "timestamp")
     write_date_partitioned(traffic_summary(cleaned), summaries_path, "window_end")
 

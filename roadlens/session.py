@@ -7,12 +7,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC session clock, adaptive execution, no web UI.
+# Settings the jobs are built for: UTC session clock, adaptive execution, no web UI,
+# and RocksDB for streaming state, which keeps large per-window plate sets off the heap.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -13,11 +13,16 @@ from roadlens.config import DEFAULT_RULES, EnforcementRules
 from roadlens.operators.rules import enrich
 from roadlens.sources.messages import encode_events
 from roadlens.sources.sinks import stream_messages
+from roadlens.sources.tables import spread
 
 
 def passage_messages(passages: DataFrame, rules: EnforcementRules = DEFAULT_RULES) -> DataFrame:
-    """Judged passages encoded as JSON messages in column `value` (local time with offset)."""
-    return encode_events(enrich(passages, rules), rules.time_zone)
+    """Judged passages encoded as JSON messages in column `value` (local time with offset).
+
+    JSON encoding is the costly step, so batch input that scans as fewer tasks than
+    the cluster has cores is spread first.
+    """
+    return encode_events(enrich(spread(passages), rules), rules.time_zone)
 
 
 def start_producer(
