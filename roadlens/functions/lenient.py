@@ -98,3 +98,21 @@ def convert(text: Column, dtype: DataType) -> Column:
 def typed_fields(raw: Column, schema: StructType) -> list[Column]:
     """Typed columns, named as in `schema`, from a struct of raw token texts."""
     return [convert(raw[f.name], f.dataType).alias(f.name) for f in schema.fields]
+
+
+def coerce_types(df, schema: StructType):
+    """Bring a table read as text (or partly typed) to `schema`, tolerantly.
+
+    Text columns are converted with the rules above; columns already of the right
+    type are kept; columns the table lacks become nulls, so report queries can
+    still run over snapshots that miss a field. Columns outside `schema` are dropped.
+    """
+    columns = []
+    for field in schema.fields:
+        if field.name not in df.columns:
+            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
+        elif df.schema[field.name].dataType == field.dataType:
+            columns.append(F.col(field.name))
+        else:
+            columns.append(convert(F.col(field.name).cast("string"), field.dataType).alias(field.name))
+    return df.select(*columns)

@@ -172,3 +172,37 @@ def read_json_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         lines.select("path", strip_bom(line).alias("record"))
         .where(F.col("record").startswith("{") & is_single_json_value(F.col("record")))
     )
+
+
+def load_snapshot(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    max_files: int | None = 10,
+    container: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Typed records of the newest non-empty files under a container folder, and load errors.
+
+    Returns (rows, errors). Rows carry path, ordinal, file rank and the `schema`
+    fields. Errors are (path, container, error) rows: files that are not UTF-8, or
+    the folder itself when it cannot be listed, in which case rows is empty. With
+    `max_files=None` every non-empty file is read (a stream's sink can write many
+    small files per micro-batch, so the newest ten may span little time).
+    """
+    name = container if container is not None else path.rstrip("/").rsplit("/", 1)[-1]
+    error_schema = "path string, container string, error string"
+    try:
+        files = list_container(spark, path, name)  # the reader lists the folder now
+    except Exception as failure:
+        errors = spark.createDataFrame([(path, name, str(failure).splitlines()[0])], error_schema)
+        empty = spark.createDataFrame([], "path string, ordinal int, rank int").select(
+            "path", "ordinal", "rank", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+        )
+        return empty, errors
+    if max_files is None:
+        chosen = files.where(F.col("size") > 0).withColumn("rank", F.lit(None).cast("int"))
+    else:
+        chosen = chosen_files(files, {name: max_files})
+    rows = decode_records(json_records(chosen, keep=["rank"]), schema, keep=["path", "ordinal", "rank"])
+    errors = load_errors(chosen).withColumn("error", F.lit("not valid UTF-8"))
+    return rows, errors

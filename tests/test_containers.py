@@ -178,3 +178,39 @@ def test_list_container_reads_a_folder(spark, tmp_path):
     # Spark's file reader lists no zero-byte files; empty files never count anyway.
     assert sorted(r.size for r in files.collect()) == [16]
     assert [json.loads(r.record)["a"] for r in json_records(files).orderBy("ordinal").collect()] == [1, 2]
+
+
+def test_load_snapshot_from_a_folder_and_a_missing_folder(spark, tmp_path):
+    import os
+
+    from roadlens.schemas import SUMMARY_SCHEMA
+    from roadlens.sources.containers import load_snapshot
+
+    folder = tmp_path / "output"
+    folder.mkdir()
+    # Made-up summary files: the older holds two windows, the newer one window and a bad speed.
+    (folder / "old.json").write_text('[{"location": "Site 0", "window_end": "2026-04-06T10:05:00.0000000Z", '
+                                     '"total_vehicles": 3, "avg_speed": 40.5},\n{"location": "Site 1"}]')
+    (folder / "new.json").write_text('{"location": "Site 0", "window_end": "2026-04-06T10:10:00Z", "avg_speed": "fast"}\n')
+    (folder / "bad.json").write_bytes(b'{"location": "\xff"}\n')
+    for i, name in enumerate(["old.json", "new.json", "bad.json"]):
+        os.utime(folder / name, (1_700_000_000 + i, 1_700_000_000 + i))
+    rows, errors = load_snapshot(spark, str(folder), SUMMARY_SCHEMA, max_files=2)
+    got = sorted((r.rank, r.ordinal, r.location, r.avg_speed) for r in rows.collect())
+    assert got == [(2, 1, "Site 0", None)]
+    assert [r.path.rsplit("/", 1)[-1] for r in errors.collect()] == ["bad.json"]
+    rows, errors = load_snapshot(spark, str(folder), SUMMARY_SCHEMA, max_files=None)
+    assert rows.count() == 3
+    rows, errors = load_snapshot(spark, str(tmp_path / "missing"), SUMMARY_SCHEMA)
+    assert rows.count() == 0 and rows.columns[3:] == SUMMARY_SCHEMA.fieldNames()
+    assert errors.count() == 1
+
+
+def test_coerce_types_fills_absent_columns(spark):
+    from roadlens.functions.lenient import coerce_types
+    from roadlens.schemas import SUMMARY_SCHEMA
+
+    df = spark.createDataFrame([("Site 0", "2026-04-06T10:05:00Z", "72.35")], "location string, window_end string, avg_speed string")
+    row = coerce_types(df, SUMMARY_SCHEMA).first()
+    assert row.location == "Site 0" and row.avg_speed == 72.35 and row.total_vehicles is None
+    assert row.window_end == dt.datetime(2026, 4, 6, 10, 5)
