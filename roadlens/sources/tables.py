@@ -49,13 +49,27 @@ def stream_source_path(path: str) -> str:
 
 
 def read_table_stream(
-    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    max_files_per_trigger: int | None = None,
+    spread_batches: bool = False,
 ) -> DataFrame:
-    """Stream a Parquet table (folder, glob or single file) with a declared schema."""
+    """Stream a Parquet table (folder, glob or single file) with a declared schema.
+
+    With `spread_batches`, micro-batches are dealt round-robin over the cluster's
+    default parallelism when the stored table scans as fewer tasks than that (see
+    `spread`); a table with enough splits streams without the extra shuffle.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_source_path(path))
+    stream = reader.parquet(stream_source_path(path))
+    if spread_batches:
+        target = spark.sparkContext.defaultParallelism
+        if spark.read.schema(schema).parquet(path).rdd.getNumPartitions() < target:
+            stream = stream.repartition(target)
+    return stream
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
