@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlens.config import SNAPSHOT_FILES
 from roadlens.operators import reports
 from roadlens.sources import containers
-from roadlens.sources.tables import read_container_files
+from roadlens.sources.tables import read_container_files, spread
 
 # The dashboard's default query: plates containing 7, two vehicle types, two whole tickets.
 DASHBOARD_PLATE_PATTERN = "7"
@@ -31,7 +31,7 @@ def recent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return containers.json_records(_files(spark, data_dir))
+    return containers.json_records(spread(_files(spark, data_dir)))
 
 
 def violation_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from roadlens.operators.cleaning import clean_records, violation_records
 from roadlens.operators.summary import traffic_summary
 from roadlens.schemas import PASSAGE_COLUMNS
 from roadlens.session import run_dir
-from roadlens.sources.tables import read_passages
+from roadlens.sources.tables import read_passages, spread
 from roadlens.streaming.producer import passage_messages
 
 
@@ -106,5 +106,6 @@ def passage_message_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     same continuously, to a folder or a Kafka topic.
     """
     folder = run_dir(spark, "passage_messages") + "/messages"
-    passage_messages(_passages(spark, data_dir)).write.text(folder)
+    # JSON encoding is the costly step: spread a table that scans as few tasks.
+    passage_messages(spread(_passages(spark, data_dir))).write.text(folder)
     return spark.read.text(folder)

@@ -104,9 +104,7 @@ def json_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
         .otherwise(candidate_lines(text))
     )
     objects = F.filter(documents, lambda d: d.startswith("{"))
-    return spread(files.select("path", *keep, "content")).select(
-        "path", *keep, F.posexplode(objects).alias("_pos", "record")
-    ).select(
+    return files.select("path", *keep, F.posexplode(objects).alias("_pos", "record")).select(
         "path", *keep, (F.col("_pos") + 1).cast("int").alias("ordinal"), "record"
     )
 
@@ -149,8 +147,12 @@ def load_summary_snapshot(files: DataFrame, max_files: int = SNAPSHOT_FILES["out
 
 
 def load_container(files: DataFrame, container: str = "violations", schema: StructType = RECORD_SCHEMA) -> DataFrame:
-    """Typed records of every non-empty file of a container, for history-wide reporting."""
-    selected = files.where((F.col("container") == container) & (F.col("size") > 0))
+    """Typed records of every non-empty file of a container, for history-wide reporting.
+
+    `files` is a scan of stored files; when it scans as few tasks the selected files
+    are spread over the cluster before their text is parsed.
+    """
+    selected = spread(files.where((F.col("container") == container) & (F.col("size") > 0)))
     return decode_records(json_records(selected), schema)
 
 

@@ -3,8 +3,7 @@
 A message hub connector (Kafka, or an Event Hubs endpoint through its Kafka
 interface) delivers rows of (partition, offset, enqueue time, body). Decoding is a
 single projection over those rows, so it is the same code in batch and in a stream,
-and it scales with the number of hub partitions. Parsing is the costly part; batch
-input that scans as fewer tasks than the cluster has cores is spread first.
+and it scales with the number of hub partitions.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from roadlens.functions.json_text import is_json_object
 from roadlens.functions.planning import compute_once
 from roadlens.functions.lenient import raw_schema, typed_fields
 from roadlens.schemas import EVENT_COLUMNS, EVENT_SCHEMA, MESSAGE_KEY
-from roadlens.sources.tables import spread
 
 # Options of the JSON text the engine writes: nulls kept, microseconds and the zone offset kept.
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -50,7 +48,7 @@ def decode_messages(messages: DataFrame, schema: StructType = EVENT_SCHEMA, keep
     keep = MESSAGE_KEY if keep is None else keep
     body = F.col("body")
     parsed = compute_once(
-        spread(messages.select(*keep, "body")),
+        messages.select(*keep, "body"),
         keep,
         {"_is_object": is_json_object(body), "_raw": _decoded_struct(body, schema)},
     )
@@ -60,7 +58,7 @@ def decode_messages(messages: DataFrame, schema: StructType = EVENT_SCHEMA, keep
 def quarantine_messages(messages: DataFrame) -> DataFrame:
     """Messages whose body is not one complete JSON object, copied unchanged for inspection."""
     columns = ["partition_id", "offset", "enqueued_time", "body"]
-    return spread(messages.select(*columns)).where(~is_json_object(F.col("body")))
+    return messages.select(*columns).where(~is_json_object(F.col("body")))
 
 
 def encode_events(

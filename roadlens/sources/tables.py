@@ -73,13 +73,16 @@ def read_table_stream(
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give CPU-heavy per-row work (JSON parsing) at least `min_partitions` tasks.
+    """Give CPU-heavy per-row work (JSON parsing) on a scanned table enough tasks.
 
     A table stored as a few large Parquet row groups scans as a few tasks, and
     parsing in them would leave most cores idle. Such input is dealt round-robin
     to the cluster's default parallelism. Input that already scans as enough tasks,
     as any large table does, is returned unchanged, so it costs no shuffle. Streams
     are returned unchanged.
+
+    Apply it to a scan (with filters or projections), not to a plan with a shuffle:
+    counting the partitions of such a plan makes adaptive execution run its stages.
     """
     if df.isStreaming:
         return df
