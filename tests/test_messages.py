@@ -160,3 +160,10 @@ def test_violation_record_files_round_trip(spark, data_dir):
     value = json.loads(lines.first().value)
     assert list(value) == RECORD_COLUMNS
     assert value["timestamp"] is None or value["timestamp"].endswith("Z")
+
+
+def test_chained_summary_equals_distinct_count_summary(spark, data_dir):
+    from roadlens.operators.summary import traffic_summary, traffic_summary_by_plate
+
+    cleaned = message_jobs.clean_messages(spark, data_dir)
+    assert_same_rows(traffic_summary_by_plate(cleaned).collect(), traffic_summary(cleaned).collect(), SUMMARY_COLUMNS)
