@@ -8,7 +8,6 @@ Every job takes (spark, data_dir) and returns a lazy DataFrame over
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadlens.operators import rules
 from roadlens.operators.cleaning import clean_records, violation_records
