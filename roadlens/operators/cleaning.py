@@ -36,7 +36,7 @@ def clean(df: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
     return df.where(valid_reading(rules))
 
 
-def with_violation(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def project_clean(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Project onto the record fields (plus `keep`, e.g. a message key) and add `violation`.
 
     `violation` is 1 when the ticket flag is 1 and 0 otherwise, also when it is null.
@@ -48,8 +48,8 @@ def with_violation(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def clean_records(df: DataFrame, keep: list[str] | None = None, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
-    """`clean` then `with_violation`: the stream's cleaned rows."""
-    return with_violation(clean(df, rules), keep)
+    """`clean` then `project_clean`: the stream's cleaned rows."""
+    return project_clean(clean(df, rules), keep)
 
 
 def violation_records(cleaned: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def quarantine_messages(messages: DataFrame) -> DataFrame:
     return messages.select(*columns).where(~is_json_object(F.col("body")))
 
 
-def encode_events(
+def to_messages(
     events: DataFrame,
     time_zone: str = "Africa/Cairo",
     columns: list[str] | None = None,
@@ -78,7 +78,7 @@ def encode_events(
     return events.select(*(keep or []), value.alias("value"))
 
 
-def read_hub_stream(spark: SparkSession, source_format: str, options: dict[str, str]) -> DataFrame:
+def read_event_stream(spark: SparkSession, source_format: str, options: dict[str, str]) -> DataFrame:
     """Open a live hub as a stream of (partition_id, offset, enqueued_time, body).
 
     For `kafka` the connector's (partition, offset, timestamp, value) columns are

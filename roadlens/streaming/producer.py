@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.config import DEFAULT_RULES, EnforcementRules
 from roadlens.operators.rules import enrich
-from roadlens.sources.messages import encode_events
+from roadlens.sources.messages import to_messages
 from roadlens.sources.sinks import stream_messages
 
 
 def passage_messages(passages: DataFrame, rules: EnforcementRules = DEFAULT_RULES) -> DataFrame:
     """Judged passages encoded as JSON messages in column `value` (local time with offset)."""
-    return encode_events(enrich(passages, rules), rules.time_zone)
+    return to_messages(enrich(passages, rules), rules.time_zone)
 
 
 def start_producer(

@@ -130,3 +130,30 @@ def test_passage_streams_equal_batch(spark, data_root):
     assert sorted(r.value for r in messages.collect()) == sorted(
         r.value for r in passage_jobs.passage_message_producer(spark, data_dir).collect()
     )
+
+
+def test_backfill_rerun_replaces_rows(spark, data_root):
+    from roadlens.plans import backfill
+
+    data_dir = f"{data_root}/sf0.001"
+    first = backfill.enforcement_backfill(spark, data_dir)
+    expected = passage_jobs.violation_records_from_passages(spark, data_dir).collect()
+    assert_same_rows(first.collect(), expected, RECORD_COLUMNS)
+    again = backfill.enforcement_backfill(spark, data_dir)
+    assert_same_rows(again.collect(), expected, RECORD_COLUMNS)
+    summaries = backfill.backfill_summaries(spark)
+    assert_same_rows(summaries.collect(), passage_jobs.traffic_summary_from_passages(spark, data_dir).collect(), SUMMARY_COLUMNS)
+
+
+def test_batch_sinks_keep_nulls_and_microseconds(spark, tmp_path):
+    import json as _json
+
+    from roadlens.sources.sinks import write_violations
+
+    # Made-up record with a null field and a microsecond time.
+    df = spark.createDataFrame([("A", dt.datetime(2026, 4, 6, 10, 0, 0, 123456), None)], "plate_number string, timestamp timestamp, ticket_type string")
+    write_violations(df, str(tmp_path / "v"))
+    lines = [line for p in (tmp_path / "v").iterdir() if p.name.endswith(".json") for line in p.read_text().splitlines()]
+    assert [_json.loads(line) for line in lines] == [
+        {"plate_number": "A", "timestamp": "2026-04-06T10:00:00.123456Z", "ticket_type": None}
+    ]
