@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_queries() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """SQL text per job name, from the `sql` folder beside this module."""
     folder = resources.files(__package__) / "sql"
     return {
