@@ -157,3 +157,10 @@ def test_batch_sinks_keep_nulls_and_microseconds(spark, tmp_path):
     assert [_json.loads(line) for line in lines] == [
         {"plate_number": "A", "timestamp": "2026-04-06T10:00:00.123456Z", "ticket_type": None}
     ]
+
+
+def test_quarantine_stream_equals_batch(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    cols = ["partition_id", "offset", "enqueued_time", "body"]
+    assert_same_rows(stream_jobs.message_quarantine_stream(spark, data_dir).collect(),
+                     message_jobs.message_quarantine(spark, data_dir).collect(), cols)
