@@ -22,7 +22,7 @@ from roadlens.operators.rules import enrich
 from roadlens.operators.summary import traffic_summary
 from roadlens.schemas import RECORD_COLUMNS, SUMMARY_COLUMNS
 from roadlens.session import shared_dir
-from roadlens.sources.tables import read_passages
+from roadlens.sources.tables import read_passages, spread
 
 
 def write_date_partitioned(df: DataFrame, path: str, date_of: str) -> None:
@@ -51,7 +51,8 @@ def backfill_paths(spark: SparkSession) -> tuple[str, str]:
 def enforcement_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reprocess all passages into the two tables; returns the violation-record table."""
     records_path, summaries_path = backfill_paths(spark)
-    run_backfill(read_passages(spark, data_dir), records_path, summaries_path)
+    # Judging and Parquet encoding are the costly steps: spread a table that scans as few tasks.
+    run_backfill(spread(read_passages(spark, data_dir)), records_path, summaries_path)
     return spark.read.parquet(records_path).select(*RECORD_COLUMNS)
 
 

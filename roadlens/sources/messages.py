@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from roadlens.functions.json_text import is_json_object
 from roadlens.functions.planning import compute_once
 from roadlens.functions.lenient import raw_schema, typed_fields
-from roadlens.schemas import EVENT_COLUMNS, EVENT_SCHEMA, MESSAGE_KEY
+from roadlens.schemas import EVENT_COLUMNS, EVENT_SCHEMA, HUB_MESSAGE_SCHEMA, MESSAGE_KEY
 
 # Options of the JSON text the engine writes: nulls kept, microseconds and the zone offset kept.
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -78,13 +78,19 @@ def to_messages(
     return events.select(*(keep or []), value.alias("value"))
 
 
-def read_event_stream(spark: SparkSession, source_format: str, options: dict[str, str]) -> DataFrame:
+def read_event_stream(
+    spark: SparkSession, source_format: str, options: dict[str, str], schema: StructType = HUB_MESSAGE_SCHEMA
+) -> DataFrame:
     """Open a live hub as a stream of (partition_id, offset, enqueued_time, body).
 
     For `kafka` the connector's (partition, offset, timestamp, value) columns are
-    renamed; any other format must already yield the hub message columns.
+    renamed. Any other format (a landing folder of Parquet or JSON files, say) is
+    read with `schema`, which must hold the hub message columns.
     """
-    stream = spark.readStream.format(source_format).options(**options).load()
+    reader = spark.readStream.format(source_format).options(**options)
+    if source_format != "kafka":
+        reader = reader.schema(schema)
+    stream = reader.load()
     if source_format == "kafka":
         stream = stream.select(
             F.col("partition").alias("partition_id"),

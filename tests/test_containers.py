@@ -214,3 +214,25 @@ def test_coerce_types_fills_absent_columns(spark):
     row = coerce_types(df, SUMMARY_SCHEMA).first()
     assert row.location == "Site 0" and row.avg_speed == 72.35 and row.total_vehicles is None
     assert row.window_end == dt.datetime(2026, 4, 6, 10, 5)
+
+
+def test_json_lines_reader_splits_lines(spark, tmp_path):
+    from roadlens.sources.containers import read_json_lines
+
+    # Made-up JSON Lines file with a BOM, CRLF ends, a blank line, junk and a trailing comma.
+    (tmp_path / "big.json").write_bytes('﻿{"a":1}\r\n\r\n{oops\r\n{"a":2},\r\n{"a":3} junk\r\n'.encode())
+    got = sorted(json.loads(r.record)["a"] for r in read_json_lines(spark, str(tmp_path / "big.json")).collect())
+    assert got == [1, 2]
+
+
+def test_event_stream_from_a_landing_folder(spark, tmp_path):
+    from roadlens.sources.messages import read_event_stream
+
+    # Made-up hub messages dropped as JSON files into a landing folder.
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "m.json").write_text('{"partition_id": 1, "offset": 7, "enqueued_time": "2026-04-06T10:00:00Z", "body": "{}"}\n')
+    stream = read_event_stream(spark, "json", {"path": str(tmp_path / "in")})
+    assert stream.isStreaming and stream.columns == ["partition_id", "offset", "enqueued_time", "body"]
+    query = stream.writeStream.format("memory").queryName("landing").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [(r.partition_id, r.offset, r.body) for r in spark.table("landing").collect()] == [(1, 7, "{}")]
