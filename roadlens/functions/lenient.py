@@ -27,8 +27,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# ISO 8601 date-time that carries its own zone: `Z` or a numeric offset.
-_ZONED_TIME = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|z|[+-]\d{2}:?\d{2})\s*$"
+# ISO 8601 date-time (extended format) that carries its own zone: `Z` or a `+hh:mm` offset.
+_ZONED_TIME = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\s*$"
 
 
 def to_boolean(text: Column) -> Column:

@@ -23,7 +23,7 @@ text AS (
 ),
 decoded AS (
     SELECT partition_id, "offset", plate_number, location, vehicle_type, traffic_light,
-        CASE WHEN regexp_matches(ts_text, '^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|z|[+-]\d{2}:?\d{2})\s*$')
+        CASE WHEN regexp_matches(ts_text, '^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\s*$')
              THEN timezone('UTC', TRY_CAST(ts_text AS TIMESTAMPTZ)) END AS "timestamp",
         TRY_CAST(speed_text AS DOUBLE) AS speed_kmh,
         coalesce(TRY_CAST(lane_text AS INTEGER),

@@ -167,3 +167,20 @@ def test_chained_summary_equals_distinct_count_summary(spark, data_dir):
 
     cleaned = message_jobs.clean_messages(spark, data_dir)
     assert_same_rows(traffic_summary_by_plate(cleaned).collect(), traffic_summary(cleaned).collect(), SUMMARY_COLUMNS)
+
+
+TIME_TEXTS = [
+    "2026-04-07T22:14:30+02:00", "2026-04-07T22:14:30z", "2026-04-07 22:14:30Z", " 2026-04-07T22:14:30Z ",
+    "2026-04-07T22:14:30.1Z", "2026-04-07T22:14:30.123456789+02:00", "2026-04-07T22:14:30-05:30",
+    "2026-04-07T22:14:30+0200", "2026-04-07T22:14:30", "2026-04-07", "2026-04-31T25:61:00Z", "yesterday", None,
+]
+
+
+def test_time_texts_agree_with_plain_parsing(spark):
+    from roadlens.functions.lenient import to_instant
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(TIME_TEXTS)], "i int, t string")
+    got = {r.i: r.v for r in df.select("i", to_instant(F.col("t")).alias("v")).collect()}
+    for i, text in enumerate(TIME_TEXTS):
+        want = brute.to_time(text)
+        assert got[i] == (want.replace(tzinfo=None) if want else None), text
