@@ -66,9 +66,9 @@ def read_table_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(stream_source_path(path))
     if spread_batches:
-        target = spark.sparkContext.defaultParallelism
-        if spark.read.schema(schema).parquet(path).rdd.getNumPartitions() < target:
-            stream = stream.repartition(target)
+        table = spark.read.schema(schema).parquet(path)
+        if spread(table) is not table:
+            stream = stream.repartition(spark.sparkContext.defaultParallelism)
     return stream
 
 
@@ -86,7 +86,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except NotImplementedError:  # a Spark Connect client cannot count partitions: leave as is
+        return df
+    if scanned >= target:
         return df
     return df.repartition(target)
