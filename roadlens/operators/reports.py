@@ -191,3 +191,22 @@ def snapshot_preview(records: DataFrame, n: int = 3) -> DataFrame:
         .where(F.col("position") <= n)
         .select("container", F.col("position").cast("int").alias("position"), "path", "ordinal", "record")
     )
+
+
+def repeat_offenders(records: DataFrame, time_zone: str = "Africa/Cairo", min_locations: int = 2) -> DataFrame:
+    """Plates ticketed at `min_locations` or more intersections on one local day.
+
+    Returns (plate_number, local_date, locations, tickets), where `locations`
+    counts distinct intersections and `tickets` counts records. Unread plates
+    (null or empty) are left out. The distinct count is planned as two partial
+    aggregations, by (plate, day, location) and then by (plate, day), so a plate
+    seen very often is pre-aggregated before each shuffle.
+    """
+    plate = F.col("plate_number")
+    local_date = F.to_date(F.from_utc_timestamp(F.col("timestamp"), time_zone))
+    return (
+        records.where(plate.isNotNull() & (plate != "") & F.col("timestamp").isNotNull())
+        .groupBy("plate_number", local_date.alias("local_date"))
+        .agg(F.count_distinct("location").alias("locations"), F.count(F.lit(1)).alias("tickets"))
+        .where(F.col("locations") >= min_locations)
+    )

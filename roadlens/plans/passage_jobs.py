@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.operators import rules
+from roadlens.operators import reports, rules
 from roadlens.operators.cleaning import clean_records, violation_records
 from roadlens.operators.summary import traffic_summary
 from roadlens.schemas import PASSAGE_COLUMNS
@@ -108,3 +108,8 @@ def passage_message_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     # JSON encoding is the costly step: spread a table that scans as few tasks.
     passage_messages(spread(_passages(spark, data_dir))).write.text(folder)
     return spark.read.text(folder)
+
+
+def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plates ticketed at two or more intersections on the same local day."""
+    return reports.repeat_offenders(violation_records_from_passages(spark, data_dir))

@@ -177,3 +177,28 @@ def test_calendar_follows_local_daylight_saving(spark):
     got = [(r.is_weekend, r.is_rush_hour) for r in with_calendar(df).collect()]
     assert got == [(False, False), (False, True), (False, False), (False, True), (False, False), (True, False),
                    (False, False)]
+
+
+def test_repeat_offenders_match_plain_count(spark, data_dir, passages):
+    from collections import defaultdict
+
+    tickets = [r for r in (brute.clean_record(j) for j in map(brute.judge, passages) if brute.is_clean(j)) if r["violation"] == 1]
+    seen = defaultdict(lambda: [set(), 0])
+    for r in tickets:
+        if r["plate_number"] and r["timestamp"] is not None:
+            key = (r["plate_number"], r["timestamp"].astimezone(brute.CAIRO).date())
+            seen[key][0].add(r["location"])
+            seen[key][1] += 1
+    expected = [{"plate_number": p, "local_date": d, "locations": len(locs), "tickets": n}
+                for (p, d), (locs, n) in seen.items() if len(locs) >= 2]
+    cols = ["plate_number", "local_date", "locations", "tickets"]
+    assert_same_rows(passage_jobs.repeat_offenders(spark, data_dir).collect(), expected, cols)
+
+
+def test_results_survive_repartitioning(spark, data_dir):
+    from roadlens.sources.tables import read_passages
+
+    passages = read_passages(spark, data_dir)
+    once = traffic_summary(clean_records(enrich(passages))).collect()
+    shuffled = traffic_summary(clean_records(enrich(passages.repartition(7, "plate_number")))).collect()
+    assert_same_rows(shuffled, once, SUMMARY_COLUMNS)
