@@ -24,6 +24,16 @@ def local_epoch_seconds(ts: Column, time_zone: str) -> Column:
     return F.unix_seconds(F.from_utc_timestamp(ts, time_zone))
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / _SECONDS_PER_DAY).cast("int"))
+
+
+def local_date(ts: Column, time_zone: str) -> Column:
+    """The calendar date of the wall clock in `time_zone`."""
+    return F.date_from_unix_date(F.floor(local_epoch_seconds(ts, time_zone) / _SECONDS_PER_DAY).cast("int"))
+
+
 def local_hour(ts: Column, time_zone: str) -> Column:
     return F.pmod(F.floor(local_epoch_seconds(ts, time_zone) / _SECONDS_PER_HOUR), F.lit(24))
 

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadlens.functions.time import local_date
 from roadlens.schemas import DISPLAY_COLUMNS
 
 
@@ -203,10 +204,10 @@ def repeat_offenders(records: DataFrame, time_zone: str = "Africa/Cairo", min_lo
     seen very often is pre-aggregated before each shuffle.
     """
     plate = F.col("plate_number")
-    local_date = F.to_date(F.from_utc_timestamp(F.col("timestamp"), time_zone))
+    day = local_date(F.col("timestamp"), time_zone)
     return (
         records.where(plate.isNotNull() & (plate != "") & F.col("timestamp").isNotNull())
-        .groupBy("plate_number", local_date.alias("local_date"))
+        .groupBy("plate_number", day.alias("local_date"))
         .agg(F.count_distinct("location").alias("locations"), F.count(F.lit(1)).alias("tickets"))
         .where(F.col("locations") >= min_locations)
     )

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.functions.time import utc_date
 from roadlens.operators.cleaning import clean_records, violation_records
 from roadlens.operators.rules import enrich
 from roadlens.operators.summary import traffic_summary
@@ -26,9 +27,9 @@ from roadlens.sources.tables import read_passages, spread
 
 
 def write_date_partitioned(df: DataFrame, path: str, date_of: str) -> None:
-    """Overwrite the event dates present in `df`, keep all other dates of the table."""
+    """Overwrite the event dates (UTC) present in `df`, keep all other dates of the table."""
     (
-        df.withColumn("event_date", F.to_date(F.col(date_of)))
+        df.withColumn("event_date", utc_date(F.col(date_of)))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")

@@ -202,3 +202,21 @@ def test_results_survive_repartitioning(spark, data_dir):
     once = traffic_summary(clean_records(enrich(passages))).collect()
     shuffled = traffic_summary(clean_records(enrich(passages.repartition(7, "plate_number")))).collect()
     assert_same_rows(shuffled, once, SUMMARY_COLUMNS)
+
+
+def test_calendar_fields_ignore_the_session_time_zone(spark):
+    from roadlens.functions.time import local_date, utc_date
+
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 4, 22, 30),)], "timestamp timestamp")
+    before = with_calendar(df).select(
+        "is_weekend", "is_rush_hour", local_date(F.col("timestamp"), "Africa/Cairo").alias("d"), utc_date(F.col("timestamp")).alias("u")
+    ).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = with_calendar(df).select(
+            "is_weekend", "is_rush_hour", local_date(F.col("timestamp"), "Africa/Cairo").alias("d"), utc_date(F.col("timestamp")).alias("u")
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
+    assert (after[0].d, after[0].u) == (dt.date(2024, 1, 5), dt.date(2024, 1, 4))
