@@ -131,11 +131,22 @@ def latest_kpis(summaries: DataFrame) -> DataFrame:
     """Headline figures of the latest summary window, one row (none for no summaries).
 
     The latest row has the greatest window_end (nulls last), ties broken by location
-    (nulls last), then by file rank and ordinal when present. Missing values get the
-    display defaults: location Unknown, counts 0, average speed 0. The average is
+    (nulls last), then by file rank and ordinal when present. Missing values, and
+    columns the snapshot lacks, get the display defaults: location Unknown, counts 0,
+    average speed 0. The average is
     rounded to one decimal, half to even on its decimal value. No freshness check.
     Spark plans order-by-limit-1 as a per-partition top-1 and a final merge.
     """
+    needed = {
+        "location": "string",
+        "window_end": "timestamp",
+        "total_vehicles": "bigint",
+        "avg_speed": "double",
+        "total_violation_count": "bigint",
+    }
+    summaries = summaries.withColumns(
+        {name: F.lit(None).cast(dtype) for name, dtype in needed.items() if name not in summaries.columns}
+    )
     order = [F.col("window_end").desc_nulls_last(), F.col("location").asc_nulls_last()]
     order += [F.col(c).asc_nulls_last() for c in ("rank", "ordinal") if c in summaries.columns]
     latest = summaries.orderBy(*order).limit(1)
