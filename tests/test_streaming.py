@@ -59,13 +59,18 @@ def _write_file(folder, index: int, rows: list[dict]) -> None:
     os.utime(path, (stamp, stamp))
 
 
-def _run(spark, source, root):
-    stream = read_table_stream(spark, str(source), PASSAGE_SCHEMA, max_files_per_trigger=1)
+def _run_stream(spark, stream, root):
+    """Run enforcement over a passage stream to completion; return (records, summaries)."""
     outputs = EnforcementOutputs.under(str(root))
     await_all(*start_enforcement(cleaned_passages(stream), outputs))
-    records = read_json_output(spark, outputs.violations, RECORD_SCHEMA)
-    summaries = read_json_output(spark, outputs.summaries, SUMMARY_SCHEMA)
-    return records, summaries
+    return (read_json_output(spark, outputs.violations, RECORD_SCHEMA),
+            read_json_output(spark, outputs.summaries, SUMMARY_SCHEMA))
+
+
+def _run(spark, source, root):
+    """Replay a folder of passage files, one file per micro-batch."""
+    stream = read_table_stream(spark, str(source), PASSAGE_SCHEMA, max_files_per_trigger=1)
+    return _run_stream(spark, stream, root)
 
 
 def test_replay_drops_late_rows_and_holds_open_window(spark, tmp_path):
@@ -164,3 +169,15 @@ def test_quarantine_stream_equals_batch(spark, data_root):
     cols = ["partition_id", "offset", "enqueued_time", "body"]
     assert_same_rows(stream_jobs.message_quarantine_stream(spark, data_dir).collect(),
                      message_jobs.message_quarantine(spark, data_dir).collect(), cols)
+
+
+def test_passage_summary_folder_equals_batch_up_to_the_watermark(spark, data_root, tmp_path):
+    from roadlens.sources.tables import table_path
+
+    data_dir = f"{data_root}/sf0.001"
+    stream = read_table_stream(spark, table_path(data_dir, "passages"), PASSAGE_SCHEMA)
+    _, summaries = _run_stream(spark, stream, tmp_path / "out")
+    cutoff = _final_watermark(passage_jobs.clean_passages(spark, data_dir))
+    batch = passage_jobs.traffic_summary_from_passages(spark, data_dir).where(F.col("window_end") <= F.lit(cutoff))
+    assert_same_rows(summaries.collect(), batch.collect(), SUMMARY_COLUMNS)
+
