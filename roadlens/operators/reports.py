@@ -127,6 +127,13 @@ def matching_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("matching"))
 
 
+def profile(df: DataFrame) -> DataFrame:
+    """One row: the number of rows of a table or snapshot, and its column names."""
+    return df.agg(F.count(F.lit(1)).alias("rows")).select(
+        "rows", F.array(*[F.lit(c) for c in df.columns]).cast("array<string>").alias("columns")
+    )
+
+
 def latest_kpis(summaries: DataFrame) -> DataFrame:
     """Headline figures of the latest summary window, one row (none for no summaries).
 

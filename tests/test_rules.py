@@ -80,6 +80,7 @@ def test_clean_records_and_summary_match_plain_rules(spark, data_dir, passages):
     # Laws: window totals sum to the timed clean rows; ticket totals to timed tickets.
     assert sum(r.total_vehicles for r in rows) == sum(1 for r in cleaned if r["timestamp"] is not None)
     assert sum(r.total_violation_count for r in rows) == sum(1 for r in tickets if r["timestamp"] is not None)
+    assert all(r.distinct_plate_count <= r.total_vehicles for r in rows)
 
 
 def test_judged_laws(spark, data_dir):
