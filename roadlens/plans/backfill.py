@@ -7,9 +7,10 @@ cheap projection, while materialising the cleaned rows would serialise the whole
 table once more. The lineage is a scan and a projection, so a lost executor only
 recomputes its own scan splits.
 
-Both tables are partitioned by event date and written with dynamic partition
-overwrite: rerunning over the same passages replaces the dates it covers and
-leaves other dates alone, so reruns never add rows.
+Both tables are partitioned by event date. A full backfill replaces each table as
+a whole, so a rerun leaves it unchanged and never adds rows. A backfill of some
+dates only (`replace="dates"`) uses dynamic partition overwrite: it replaces the
+dates its input covers and keeps every other date.
 """
 
 from __future__ import annotations
@@ -26,22 +27,32 @@ from roadlens.session import shared_dir
 from roadlens.sources.tables import read_passages, spread
 
 
-def write_date_partitioned(df: DataFrame, path: str, date_of: str) -> None:
-    """Overwrite the event dates (UTC) present in `df`, keep all other dates of the table."""
+def write_date_partitioned(df: DataFrame, path: str, date_of: str, replace: str = "all") -> None:
+    """Write `df` partitioned by the UTC date of `date_of`.
+
+    `replace="all"` replaces the whole table; `replace="dates"` replaces only the
+    dates present in `df` and keeps all other dates.
+    """
+    if replace not in ("all", "dates"):
+        raise ValueError(f"replace must be 'all' or 'dates', not {replace!r}")
     (
         df.withColumn("event_date", utc_date(F.col(date_of)))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace == "all" else "dynamic")
         .partitionBy("event_date")
         .parquet(path)
     )
 
 
-def run_backfill(passages: DataFrame, records_path: str, summaries_path: str) -> None:
-    """Judge, clean and write violation records and five-minute summaries."""
+def run_backfill(passages: DataFrame, records_path: str, summaries_path: str, replace: str = "all") -> None:
+    """Judge, clean and write violation records and five-minute summaries.
+
+    With `replace="dates"`, pass the passages of the dates to reprocess; the other
+    dates of both tables are kept. A summary window belongs to the date of its end.
+    """
     cleaned = clean_records(enrich(passages))
-    write_date_partitioned(violation_records(cleaned), records_path, "timestamp")
-    write_date_partitioned(traffic_summary(cleaned), summaries_path, "window_end")
+    write_date_partitioned(violation_records(cleaned), records_path, "timestamp", replace)
+    write_date_partitioned(traffic_summary(cleaned), summaries_path, "window_end", replace)
 
 
 def backfill_paths(spark: SparkSession) -> tuple[str, str]:

@@ -181,3 +181,18 @@ def test_passage_summary_folder_equals_batch_up_to_the_watermark(spark, data_roo
     batch = passage_jobs.traffic_summary_from_passages(spark, data_dir).where(F.col("window_end") <= F.lit(cutoff))
     assert_same_rows(summaries.collect(), batch.collect(), SUMMARY_COLUMNS)
 
+
+
+def test_date_backfill_keeps_other_dates(spark, data_root, tmp_path):
+    from roadlens.plans.backfill import run_backfill
+    from roadlens.sources.tables import read_passages
+
+    passages = read_passages(spark, f"{data_root}/sf0.001").where(F.col("timestamp").isNotNull())
+    records, summaries = str(tmp_path / "v"), str(tmp_path / "s")
+    run_backfill(passages, records, summaries)
+    full = spark.read.parquet(records).count()
+    one_day = passages.where(F.to_date("timestamp") == F.lit("2026-04-10").cast("date"))
+    run_backfill(one_day, records, summaries, replace="dates")
+    assert spark.read.parquet(records).count() == full
+    run_backfill(one_day, records, summaries)
+    assert spark.read.parquet(records).count() < full
