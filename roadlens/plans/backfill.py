@@ -15,6 +15,8 @@ dates its input covers and keeps every other date.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,19 +57,26 @@ def run_backfill(passages: DataFrame, records_path: str, summaries_path: str, re
     write_date_partitioned(traffic_summary(cleaned), summaries_path, "window_end", replace)
 
 
-def backfill_paths(spark: SparkSession) -> tuple[str, str]:
-    root = f"{shared_dir(spark)}/enforcement_backfill"
+def backfill_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The two tables of the backfill of the passages in `data_dir`.
+
+    Each input gets its own tables (named by a digest of its location) under the
+    shared folder, so rerunning over the same input replaces them, and backfills of
+    different inputs never overwrite each other.
+    """
+    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    root = f"{shared_dir(spark)}/enforcement_backfill/{digest}"
     return f"{root}/violations", f"{root}/summaries"
 
 
 def enforcement_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reprocess all passages into the two tables; returns the violation-record table."""
-    records_path, summaries_path = backfill_paths(spark)
+    records_path, summaries_path = backfill_paths(spark, data_dir)
     # Judging and Parquet encoding are the costly steps: spread a table that scans as few tasks.
     run_backfill(spread(read_passages(spark, data_dir)), records_path, summaries_path)
     return spark.read.parquet(records_path).select(*RECORD_COLUMNS)
 
 
-def backfill_summaries(spark: SparkSession) -> DataFrame:
-    """The summary table written by the last backfill."""
-    return spark.read.parquet(backfill_paths(spark)[1]).select(*SUMMARY_COLUMNS)
+def backfill_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary table written by the last backfill of the passages in `data_dir`."""
+    return spark.read.parquet(backfill_paths(spark, data_dir)[1]).select(*SUMMARY_COLUMNS)

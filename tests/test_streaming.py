@@ -146,7 +146,7 @@ def test_backfill_rerun_replaces_rows(spark, data_root):
     assert_same_rows(first.collect(), expected, RECORD_COLUMNS)
     again = backfill.enforcement_backfill(spark, data_dir)
     assert_same_rows(again.collect(), expected, RECORD_COLUMNS)
-    summaries = backfill.backfill_summaries(spark)
+    summaries = backfill.backfill_summaries(spark, data_dir)
     assert_same_rows(summaries.collect(), passage_jobs.traffic_summary_from_passages(spark, data_dir).collect(), SUMMARY_COLUMNS)
 
 
