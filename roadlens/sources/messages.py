@@ -29,16 +29,6 @@ def _decoded_struct(body: Column, schema: StructType) -> Column:
     return F.from_json(body, raw_schema(schema))
 
 
-def decode_body(body: Column, schema: StructType = EVENT_SCHEMA) -> list[Column]:
-    """Typed event fields from a JSON body; bad values become null.
-
-    The object is read once with every field as raw token text, then each field is
-    converted tolerantly (see `roadlens.functions.lenient`). Unknown keys are ignored.
-    """
-    raw = _decoded_struct(body, schema)
-    return typed_fields(raw, schema)
-
-
 def decode_messages(messages: DataFrame, schema: StructType = EVENT_SCHEMA, keep: list[str] | None = None) -> DataFrame:
     """One typed event per message whose body is a JSON object, keyed by partition and offset.
 
