@@ -118,7 +118,7 @@ def test_latest_kpis(spark, data_dir, files):
 # Made-up stored files, one per framing or fault, with the values of `a` each should give.
 FRAMINGS = [
     ("json_lines", b'{"a":1}\n{"a":2}\n', [1, 2]),
-    ("bom_crlf", '﻿{"a":1}\r\n{"a":2}\r\n'.encode(), [1, 2]),
+    ("bom_crlf", '\ufeff{"a":1}\r\n{"a":2}\r\n'.encode(), [1, 2]),
     ("one_object", b'{\n "a":1\n}', [1]),
     ("compact_array", b'[{"a":1},{"a":2}]', [1, 2]),
     ("pretty_array", b'[\n {\n "a":1\n },\n {\n "a":2\n }\n]', [1, 2]),
@@ -220,7 +220,7 @@ def test_json_lines_reader_splits_lines(spark, tmp_path):
     from roadlens.sources.containers import read_json_lines
 
     # Made-up JSON Lines file with a BOM, CRLF ends, a blank line, junk and a trailing comma.
-    (tmp_path / "big.json").write_bytes('﻿{"a":1}\r\n\r\n{oops\r\n{"a":2},\r\n{"a":3} junk\r\n'.encode())
+    (tmp_path / "big.json").write_bytes('\ufeff{"a":1}\r\n\r\n{oops\r\n{"a":2},\r\n{"a":3} junk\r\n'.encode())
     got = sorted(json.loads(r.record)["a"] for r in read_json_lines(spark, str(tmp_path / "big.json")).collect())
     assert got == [1, 2]
 
