@@ -76,10 +76,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give CPU-heavy per-row work (JSON parsing) on a scanned table enough tasks.
 
     A table stored as a few large Parquet row groups scans as a few tasks, and
-    parsing in them would leave most cores idle. Such input is dealt round-robin
-    to the cluster's default parallelism. Input that already scans as enough tasks,
-    as any large table does, is returned unchanged, so it costs no shuffle. Streams
-    are returned unchanged.
+    parsing in them would leave most cores idle. When the scan has at most half of
+    `min_partitions` (default: the cluster's default parallelism) tasks, rows are
+    dealt round-robin to that many partitions. Closer to the target the gain is
+    under 2x and does not pay for moving the data, so such input, and any large
+    table, is returned unchanged and costs no shuffle. Streams are returned unchanged.
 
     Apply it to a scan (with filters or projections), not to a plan with a shuffle:
     counting the partitions of such a plan makes adaptive execution run its stages.
@@ -91,6 +92,6 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
         scanned = df.rdd.getNumPartitions()
     except NotImplementedError:  # a Spark Connect client cannot count partitions: leave as is
         return df
-    if scanned >= target:
+    if 2 * scanned > target:
         return df
     return df.repartition(target)
