@@ -90,3 +90,19 @@ def test_streaming_jobs_use_no_python(spark, small):
     text = plan_text(summary_stream(cleaned_messages(stream)))
     assert not any(node in text for node in PYTHON_NODES)
     assert "EventTimeWatermark" in text
+
+
+def test_spread_only_under_partitioned_scans(spark, tmp_path):
+    from roadlens.sources.tables import spread
+
+    few = tmp_path / "few"
+    many = tmp_path / "many"
+    spark.range(1000).coalesce(1).write.parquet(str(few))
+    spark.range(1000).repartition(16).write.parquet(str(many))
+    one = spark.read.parquet(str(few))
+    spread_one = spread(one, min_partitions=8)
+    assert spread_one is not one and spread_one.rdd.getNumPartitions() == 8
+    table = spark.read.parquet(str(many))
+    scanned = table.rdd.getNumPartitions()
+    assert spread(table, min_partitions=2 * scanned - 1) is table
+    assert spread(table, min_partitions=2 * scanned).rdd.getNumPartitions() == 2 * scanned
