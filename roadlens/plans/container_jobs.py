@@ -27,26 +27,32 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest non-empty files of each container: ten violation files, two summary files."""
     return containers.recent_files(_files(spark, data_dir), SNAPSHOT_FILES)
 
 
 def json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per JSON object record of every stored file, whatever its framing."""
     return containers.json_records(spread(_files(spark, data_dir)))
 
 
 def violation_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed violation records of the ten newest violation files."""
     return containers.load_violation_snapshot(_files(spark, data_dir)).drop("rank")
 
 
 def summary_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed summary rows of the two newest summary files."""
     return containers.load_summary_snapshot(_files(spark, data_dir)).drop("rank")
 
 
 def full_container_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed violation records of every stored violation file."""
     return containers.load_container(_files(spark, data_dir), "violations")
 
 
 def snapshot_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored files that are not valid UTF-8, which loading skips."""
     return containers.load_errors(_files(spark, data_dir))
 
 
@@ -57,16 +63,19 @@ def _snapshot_records(files: DataFrame) -> DataFrame:
 
 
 def snapshot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per container: files read, records found and the keys present in the snapshot."""
     files = _files(spark, data_dir)
     chosen = containers.recent_files(files, SNAPSHOT_FILES)
     return reports.snapshot_profile(chosen, _snapshot_records(files), list(SNAPSHOT_FILES))
 
 
 def snapshot_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first three records of each snapshot, newest file first."""
     return reports.snapshot_preview(_snapshot_records(_files(spark, data_dir)), n=3)
 
 
 def latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the latest summary window."""
     return reports.latest_kpis(containers.load_summary_snapshot(_files(spark, data_dir)))
 
 
@@ -75,30 +84,36 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plate_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation records whose plate matches a pattern, ignoring case."""
     found = reports.search_plate(_records(spark, data_dir), "^[a-c]")
     return found.select("path", "ordinal", "plate_number")
 
 
 def plate_search_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation records whose plate contains a text literally, ignoring case."""
     found = reports.search_plate(_records(spark, data_dir), "?", regex=False)
     return found.select("path", "ordinal", "plate_number")
 
 
 def vehicle_type_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation records of chosen vehicle types."""
     kept = reports.filter_vehicle_types(_records(spark, data_dir), ["Heavy Truck", "Bus"])
     return kept.select("path", "ordinal", "vehicle_type")
 
 
 def ticket_type_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation records whose whole ticket text is a chosen type."""
     kept = reports.filter_ticket_types(_records(spark, data_dir), ["Speed Limit Violation"])
     return kept.select("path", "ordinal", "ticket_type")
 
 
 def display_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation records in the fourteen display columns."""
     return reports.display_columns(_records(spark, data_dir))
 
 
 def newest_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All violation records newest first, in the display columns."""
     return reports.newest_first(reports.display_columns(_records(spark, data_dir)))
 
 
@@ -109,32 +124,40 @@ def _dashboard_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def violation_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's record table: plate search and type filters, newest first."""
     return reports.newest_first(reports.display_columns(_dashboard_records(spark, data_dir)))
 
 
 def vehicle_type_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle types offered as filter choices."""
     return reports.filter_options(_records(spark, data_dir), "vehicle_type")
 
 
 def ticket_type_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket types offered as filter choices."""
     return reports.filter_options(_records(spark, data_dir), "ticket_type")
 
 
 def ticket_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and share per whole ticket text."""
     return reports.ticket_breakdown(_records(spark, data_dir))
 
 
 def speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation speeds counted in twenty equal bins."""
     return reports.speed_histogram(_records(spark, data_dir), bins=20)
 
 
 def filtered_ticket_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket breakdown over the records the dashboard filters keep."""
     return reports.ticket_breakdown(_dashboard_records(spark, data_dir))
 
 
 def filtered_speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed histogram over the records the dashboard filters keep."""
     return reports.speed_histogram(_dashboard_records(spark, data_dir), bins=20)
 
 
 def matching_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of records the dashboard filters keep."""
     return reports.matching_count(_dashboard_records(spark, data_dir))

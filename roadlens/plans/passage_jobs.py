@@ -28,38 +28,47 @@ def _with_columns_after(df: DataFrame, added: list[str]) -> DataFrame:
 
 
 def signal_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages with the signal phase derived from the clock, for feeds without a controller reading."""
     return _with_columns_after(rules.with_signal_phase(_passages(spark, data_dir)), ["signal_phase"])
 
 
 def calendar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages flagged for the local weekend and the working-day evening rush hour."""
     return _with_columns_after(rules.with_calendar(_passages(spark, data_dir)), ["is_weekend", "is_rush_hour"])
 
 
 def vehicle_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages flagged as emergency vehicles by their exact type."""
     return _with_columns_after(rules.with_vehicle_class(_passages(spark, data_dir)), ["is_emergency"])
 
 
 def red_light_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages flagged for crossing on red without an exemption."""
     return _with_columns_after(rules.with_red_light(_passages(spark, data_dir)), ["crossed_on_red"])
 
 
 def yellow_light_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages flagged for unsafe crossings on yellow without an exemption."""
     return _with_columns_after(rules.with_yellow_light(_passages(spark, data_dir)), ["yellow_light_violation"])
 
 
 def speed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages flagged for speeding by non-emergency vehicles below the implausible speed."""
     return _with_columns_after(rules.with_speeding(_passages(spark, data_dir)), ["speed_violation"])
 
 
 def seatbelt_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages flagged for unbelted occupants, with belt readings blanked where belts do not apply."""
     return _with_columns_after(rules.with_seatbelt(_passages(spark, data_dir)), ["seatbelt_violation"])
 
 
 def reckless_driving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages flagged at the exact reckless-driving speeds."""
     return _with_columns_after(rules.with_reckless(_passages(spark, data_dir)), ["reckless_driving_anomaly"])
 
 
 def sensor_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages flagged for impossible speeds and lanes, keeping the sensor's own fault flag."""
     return _with_columns_after(
         rules.with_sensor_anomalies(_passages(spark, data_dir)), ["anomaly_speed", "anomaly_lane"]
     )
@@ -83,18 +92,22 @@ def tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule applied: the 26-field judged event of each passage."""
     return rules.enrich(_passages(spark, data_dir))
 
 
 def clean_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judged passages with valid readings, plus the 0/1 violation column."""
     return clean_records(rules.enrich(_passages(spark, data_dir)))
 
 
 def violation_records_from_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judged, cleaned passages that carry a ticket."""
     return violation_records(clean_passages(spark, data_dir))
 
 
 def traffic_summary_from_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location and five-minute window: vehicles, speed, distinct plates and offences."""
     return traffic_summary(clean_passages(spark, data_dir))
 
 

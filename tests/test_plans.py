@@ -106,3 +106,11 @@ def test_spread_only_under_partitioned_scans(spark, tmp_path):
     scanned = table.rdd.getNumPartitions()
     assert spread(table, min_partitions=2 * scanned - 1) is table
     assert spread(table, min_partitions=2 * scanned).rdd.getNumPartitions() == 2 * scanned
+
+
+def test_every_job_is_listed_with_a_description():
+    from roadlens.__main__ import available_jobs
+
+    jobs = available_jobs()
+    assert len(jobs) >= 55 and "backfill_paths" not in jobs
+    assert all((fn.__doc__ or "").strip() for fn in jobs.values())
