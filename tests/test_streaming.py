@@ -196,3 +196,20 @@ def test_date_backfill_keeps_other_dates(spark, data_root, tmp_path):
     assert spark.read.parquet(records).count() == full
     run_backfill(one_day, records, summaries)
     assert spark.read.parquet(records).count() < full
+
+
+def test_a_failing_output_stops_its_partner(spark, tmp_path):
+    import pytest
+
+    from roadlens.sources.tables import read_table_stream
+
+    source = tmp_path / "passages"
+    source.mkdir()
+    _write_file(source, 0, [_passage("14:01", "A")])
+    stream = read_table_stream(spark, str(source), PASSAGE_SCHEMA)
+    good = stream.writeStream.format("noop").trigger(processingTime="1 second").start()
+    bad = (stream.select(F.assert_true(F.col("speed_kmh") < 0).alias("fails"))
+           .writeStream.format("noop").trigger(availableNow=True).start())
+    with pytest.raises(Exception):
+        await_all(bad, good)
+    assert not good.isActive and not bad.isActive
