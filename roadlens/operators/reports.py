@@ -171,23 +171,24 @@ def snapshot_profile(chosen: DataFrame, records: DataFrame, containers: Sequence
 
     `chosen` holds (container, path) of the files read and `records` holds
     (container, record). Every container in `containers` gets a row, also when it
-    had no files. Keys are gathered as a distinct (container, key) aggregate first,
-    so the per-container key list is small however many records there are.
+    had no files. Records are read once: each record becomes one row per key (one
+    row for a record without keys), a first aggregation by (container, key) counts
+    records at their first key and dedupes keys, and a second one per container
+    sums and lists them, so no task gathers a container's records.
     """
     spark = chosen.sparkSession
     names = spark.createDataFrame([(c,) for c in containers], "container string")
     files = chosen.groupBy("container").agg(F.count(F.lit(1)).alias("files_read"))
-    counts = records.groupBy("container").agg(F.count(F.lit(1)).alias("record_count"))
-    keys = (
-        records.select("container", F.explode(F.json_object_keys("record")).alias("key"))
-        .distinct()
-        .groupBy("container")
-        .agg(F.array_sort(F.collect_list("key")).alias("columns"))
+    keyed = records.select("container", F.posexplode_outer(F.json_object_keys("record")).alias("pos", "key"))
+    first_key = F.col("pos").isNull() | (F.col("pos") == 0)
+    per_key = keyed.groupBy("container", "key").agg(F.count_if(first_key).alias("records"))
+    per_container = per_key.groupBy("container").agg(
+        F.sum("records").alias("record_count"),
+        F.array_sort(F.collect_list("key")).alias("columns"),
     )
     return (
         names.join(files, "container", "left")
-        .join(counts, "container", "left")
-        .join(keys, "container", "left")
+        .join(per_container, "container", "left")
         .select(
             "container",
             F.coalesce("files_read", F.lit(0).cast("bigint")).alias("files_read"),
