@@ -40,8 +40,15 @@ def list_container(spark: SparkSession, path: str, container: str | None = None)
     Uses Spark's binaryFile source: listing is distributed for large folders, and
     `content` is only read for files whose rows reach a step that uses it.
     Zero-byte files are not listed, which matches the rule that empty files never count.
+    A file removed between listing and reading (retention, compaction) is skipped
+    rather than failing the load.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("ignoreMissingFiles", "true")
+        .load(path)
+    )
     name = container if container is not None else path.rstrip("/").rsplit("/", 1)[-1]
     return files.select(
         F.col("path"),
