@@ -5,7 +5,9 @@
     python -m roadlens violation_records /data/tables --out /data/reports/tickets --format parquet
 
 The job reads the tables in the given folder. Without --out the first rows are
-printed; with --out the whole result is written (Parquet or JSON Lines).
+printed; with --out the whole result is written (Parquet or JSON Lines); with
+--explain the physical plan is printed (jobs that write, such as streams and the
+backfill, still run their writes first).
 """
 
 from __future__ import annotations
@@ -43,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the whole result to this folder")
     parser.add_argument("--format", choices=("parquet", "json"), default="parquet")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: from the environment")
+    parser.add_argument("--explain", action="store_true", help="print the physical plan instead of running")
     args = parser.parse_args(argv)
 
     jobs = available_jobs()
@@ -58,7 +61,9 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(app_name=f"roadlens {args.job}", master=args.master)
     result = jobs[args.job](spark, args.data_dir)
-    if args.out:
+    if args.explain:
+        result.explain(mode="formatted")
+    elif args.out:
         if args.format == "json":
             write_json(result, args.out, mode="overwrite")
         else:
