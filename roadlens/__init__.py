@@ -12,6 +12,8 @@ Layout:
     sources/    tables, hub messages, container files, and sinks
     streaming/  the enforcement job and the producer as streaming queries
     plans/      named jobs of (spark, data_dir) -> DataFrame over stored tables
+
+`python -m roadlens --list` lists the jobs; `python -m roadlens JOB DATA_DIR` runs one.
 """
 
 __version__ = "0.1.0"
