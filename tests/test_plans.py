@@ -114,3 +114,28 @@ def test_every_job_is_listed_with_a_description():
     jobs = available_jobs()
     assert len(jobs) >= 55 and "backfill_paths" not in jobs
     assert all((fn.__doc__ or "").strip() for fn in jobs.values())
+
+
+def test_command_line_lists_runs_and_writes(spark, small, tmp_path, capsys):
+    import json as _json
+
+    from roadlens.__main__ import main
+    from roadlens.session import SESSION_DEFAULTS
+
+    # The command line applies the engine's session defaults to the running session; put
+    # the test session's own values back afterwards.
+    saved = {key: spark.conf.get(key, None) for key in SESSION_DEFAULTS if not key.startswith("spark.ui")}
+    try:
+        assert main(["--list"]) == 0
+        assert "traffic_summary_from_passages" in capsys.readouterr().out
+        assert main(["latest_kpis", small, "--show", "1"]) == 0
+        assert "window_end" in capsys.readouterr().out
+        assert main(["recent_files", small, "--out", str(tmp_path / "rf"), "--format", "json"]) == 0
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    lines = [line for p in (tmp_path / "rf").glob("*.json") for line in p.read_text().splitlines()]
+    assert sorted(_json.loads(line)["rank"] for line in lines) == [1, 1, 2, 2, 3, 4, 5, 6, 7, 8, 9, 10]
