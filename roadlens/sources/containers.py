@@ -203,7 +203,8 @@ def load_snapshot(
     try:
         files = list_container(spark, path, name)  # the reader lists the folder now
     except Exception as failure:
-        errors = spark.createDataFrame([(path, name, str(failure).splitlines()[0])], error_schema)
+        reason = (str(failure).splitlines() or [type(failure).__name__])[0]
+        errors = spark.createDataFrame([(path, name, reason)], error_schema)
         empty = spark.createDataFrame([], "path string, ordinal int, rank int").select(
             "path", "ordinal", "rank", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
         )
