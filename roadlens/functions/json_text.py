@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Options that make Spark's JSON parser reject what JSON does not allow.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Characters JSON allows around a value.
 _JSON_SPACE = " \t\r\n"
 # Leading or trailing white space of a line, Unicode spaces included.
@@ -24,8 +26,8 @@ def strip_json_space(text: Column) -> Column:
 
 def is_single_json_value(text: Column) -> Column:
     """True when `text` is one complete JSON value with nothing after it; null text gives false."""
-    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    one = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON))
+    two = F.size(F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", STRICT_JSON))
     return F.coalesce((one == 1) & (two == 2), F.lit(False))
 
 

@@ -30,6 +30,9 @@ from pyspark.sql.types import (
 # ISO 8601 date-time (extended format) that carries its own zone: `Z` or a `+hh:mm` offset.
 _ZONED_TIME = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\s*$"
 
+# A decimal number, with or without fraction and exponent.
+_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 
 def to_boolean(text: Column) -> Column:
     """`true`/`1` is true, `false`/`0` is false, anything else null."""
@@ -38,14 +41,14 @@ def to_boolean(text: Column) -> Column:
 
 
 def to_double(text: Column) -> Column:
-    """JSON number or numeric text; `"fast"` gives null."""
-    return text.try_cast("double")
+    """JSON number or numeric text; `"fast"`, `"85d"` and `"0x1p3"` give null."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def _integral(text: Column, target: str) -> Column:
     # `80` converts directly; `80.0` converts through double when it is whole.
     direct = text.try_cast(target)
-    as_double = text.try_cast("double")
+    as_double = to_double(text)
     whole = F.when(as_double == F.floor(as_double), as_double.try_cast(target))
     return F.coalesce(direct, whole)
 

@@ -10,6 +10,9 @@ an unknown condition counts as false.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -155,15 +158,16 @@ def ticket_labels(red: Column, yellow: Column, speed: Column, belt: Column, reck
 
 def with_ticket(df: DataFrame) -> DataFrame:
     """violations, traffic_violation_ticket and ticket_type from the five offence flags."""
-    labels = ticket_labels(
+    flags = [
         F.col("crossed_on_red"),
         F.col("yellow_light_violation"),
         F.col("speed_violation"),
         F.col("seatbelt_violation"),
         F.col("reckless_driving_anomaly"),
-    )
-    df = df.withColumn("violations", labels)
-    has_ticket = F.size("violations") > 0
+    ]
+    df = df.withColumn("violations", ticket_labels(*flags))
+    # From the flags, so that a plan that needs no labels builds no arrays.
+    has_ticket = reduce(or_, (F.coalesce(flag, F.lit(False)) for flag in flags))
     return df.withColumns(
         {
             "traffic_violation_ticket": F.when(has_ticket, 1).otherwise(0),

@@ -16,6 +16,8 @@ dates its input covers and keeps every other date.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,37 +26,43 @@ from roadlens.functions.time import utc_date
 from roadlens.operators.cleaning import clean_records, violation_records
 from roadlens.operators.rules import enrich
 from roadlens.operators.summary import traffic_summary
-from roadlens.schemas import RECORD_COLUMNS, SUMMARY_COLUMNS
+from roadlens.schemas import RECORD_COLUMNS, RECORD_SCHEMA, SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from roadlens.session import shared_dir
 from roadlens.sources.tables import read_passages, spread
 
 
-def write_date_partitioned(df: DataFrame, path: str, date_of: str, replace: str = "all") -> None:
+def write_date_partitioned(df: DataFrame, path: str, date_of: str, dates: Collection[date] | None = None) -> None:
     """Write `df` partitioned by the UTC date of `date_of`.
 
-    `replace="all"` replaces the whole table; `replace="dates"` replaces only the
-    dates present in `df` and keeps all other dates.
+    Without `dates` the whole table is replaced. With them, only rows of those dates are
+    written, and only those dates are replaced; a date without rows keeps what it had.
+    Rows are gathered by date first, in parts of a good file size, so the number of files
+    follows the data and not the number of tasks.
     """
-    if replace not in ("all", "dates"):
-        raise ValueError(f"replace must be 'all' or 'dates', not {replace!r}")
+    dated = df.withColumn("event_date", utc_date(F.col(date_of)))
+    if dates is not None:
+        dated = dated.where(F.col("event_date").isin(*dates))
     (
-        df.withColumn("event_date", utc_date(F.col(date_of)))
+        dated.hint("rebalance", F.col("event_date"))
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if replace == "all" else "dynamic")
+        .option("partitionOverwriteMode", "static" if dates is None else "dynamic")
         .partitionBy("event_date")
         .parquet(path)
     )
 
 
-def run_backfill(passages: DataFrame, records_path: str, summaries_path: str, replace: str = "all") -> None:
+def run_backfill(
+    passages: DataFrame, records_path: str, summaries_path: str, dates: Collection[date] | None = None
+) -> None:
     """Judge, clean and write violation records and five-minute summaries.
 
-    With `replace="dates"`, pass the passages of the dates to reprocess; the other
-    dates of both tables are kept. A summary window belongs to the date of its end.
+    Pass all passages in either case. With `dates`, only those dates of both tables are
+    redone: violation records by their event time, summaries by the end of their window.
+    The window that ends at midnight needs passages of the day before.
     """
     cleaned = clean_records(enrich(passages))
-    write_date_partitioned(violation_records(cleaned), records_path, "timestamp", replace)
-    write_date_partitioned(traffic_summary(cleaned), summaries_path, "window_end", replace)
+    write_date_partitioned(violation_records(cleaned), records_path, "timestamp", dates)
+    write_date_partitioned(traffic_summary(cleaned), summaries_path, "window_end", dates)
 
 
 def backfill_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
@@ -72,11 +80,10 @@ def backfill_paths(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 def enforcement_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reprocess all passages into the two tables; returns the violation-record table."""
     records_path, summaries_path = backfill_paths(spark, data_dir)
-    # Judging and Parquet encoding are the costly steps: spread a table that scans as few tasks.
     run_backfill(spread(read_passages(spark, data_dir)), records_path, summaries_path)
-    return spark.read.parquet(records_path).select(*RECORD_COLUMNS)
+    return spark.read.schema(RECORD_SCHEMA).parquet(records_path).select(*RECORD_COLUMNS)
 
 
 def backfill_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary table written by the last backfill of the passages in `data_dir`."""
-    return spark.read.parquet(backfill_paths(spark, data_dir)[1]).select(*SUMMARY_COLUMNS)
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(backfill_paths(spark, data_dir)[1]).select(*SUMMARY_COLUMNS)

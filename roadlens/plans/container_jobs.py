@@ -10,9 +10,11 @@ with the history.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roadlens.config import SNAPSHOT_FILES
 from roadlens.operators import reports
+from roadlens.schemas import RECORD_SCHEMA
 from roadlens.sources import containers
 from roadlens.sources.tables import read_container_files, spread
 
@@ -48,7 +50,7 @@ def summary_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_container_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed violation records of every stored violation file."""
-    return containers.load_container(_files(spark, data_dir), "violations")
+    return _records(spark, data_dir)
 
 
 def snapshot_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,31 +81,33 @@ def latest_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_kpis(containers.load_summary_snapshot(_files(spark, data_dir)))
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return full_container_load(spark, data_dir)
+def _records(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """Every stored violation record, with the named fields or all of them."""
+    schema = StructType([RECORD_SCHEMA[f] for f in fields]) if fields else RECORD_SCHEMA
+    return containers.load_container(spread(_files(spark, data_dir)), "violations", schema)
 
 
 def plate_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation records whose plate matches a pattern, ignoring case."""
-    found = reports.search_plate(_records(spark, data_dir), "^[a-c]")
+    found = reports.search_plate(_records(spark, data_dir, "plate_number"), "^[a-c]")
     return found.select("path", "ordinal", "plate_number")
 
 
 def plate_search_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation records whose plate contains a text literally, ignoring case."""
-    found = reports.search_plate(_records(spark, data_dir), "?", regex=False)
+    found = reports.search_plate(_records(spark, data_dir, "plate_number"), "?", regex=False)
     return found.select("path", "ordinal", "plate_number")
 
 
 def vehicle_type_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation records of chosen vehicle types."""
-    kept = reports.filter_vehicle_types(_records(spark, data_dir), ["Heavy Truck", "Bus"])
+    kept = reports.filter_vehicle_types(_records(spark, data_dir, "vehicle_type"), ["Heavy Truck", "Bus"])
     return kept.select("path", "ordinal", "vehicle_type")
 
 
 def ticket_type_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation records whose whole ticket text is a chosen type."""
-    kept = reports.filter_ticket_types(_records(spark, data_dir), ["Speed Limit Violation"])
+    kept = reports.filter_ticket_types(_records(spark, data_dir, "ticket_type"), ["Speed Limit Violation"])
     return kept.select("path", "ordinal", "ticket_type")
 
 
@@ -117,9 +121,11 @@ def newest_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.newest_first(reports.display_columns(_records(spark, data_dir)))
 
 
-def _dashboard_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def _dashboard_records(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """The records that the dashboard filters keep, with the filtered and the named fields, or all of them."""
+    needed = ("plate_number", "vehicle_type", "ticket_type", *fields) if fields else ()
     return reports.dashboard_filter(
-        _records(spark, data_dir), DASHBOARD_PLATE_PATTERN, DASHBOARD_VEHICLE_TYPES, DASHBOARD_TICKET_TYPES
+        _records(spark, data_dir, *dict.fromkeys(needed)), DASHBOARD_PLATE_PATTERN, DASHBOARD_VEHICLE_TYPES, DASHBOARD_TICKET_TYPES
     )
 
 
@@ -130,34 +136,34 @@ def violation_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_type_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicle types offered as filter choices."""
-    return reports.filter_options(_records(spark, data_dir), "vehicle_type")
+    return reports.filter_options(_records(spark, data_dir, "vehicle_type"), "vehicle_type")
 
 
 def ticket_type_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket types offered as filter choices."""
-    return reports.filter_options(_records(spark, data_dir), "ticket_type")
+    return reports.filter_options(_records(spark, data_dir, "ticket_type"), "ticket_type")
 
 
 def ticket_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and share per whole ticket text."""
-    return reports.ticket_breakdown(_records(spark, data_dir))
+    return reports.ticket_breakdown(_records(spark, data_dir, "ticket_type"))
 
 
 def speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation speeds counted in twenty equal bins."""
-    return reports.speed_histogram(_records(spark, data_dir), bins=20)
+    return reports.speed_histogram(_records(spark, data_dir, "speed_kmh"), bins=20)
 
 
 def filtered_ticket_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticket breakdown over the records the dashboard filters keep."""
-    return reports.ticket_breakdown(_dashboard_records(spark, data_dir))
+    return reports.ticket_breakdown(_dashboard_records(spark, data_dir, "ticket_type"))
 
 
 def filtered_speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed histogram over the records the dashboard filters keep."""
-    return reports.speed_histogram(_dashboard_records(spark, data_dir), bins=20)
+    return reports.speed_histogram(_dashboard_records(spark, data_dir, "speed_kmh"), bins=20)
 
 
 def matching_record_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of records the dashboard filters keep."""
-    return reports.matching_count(_dashboard_records(spark, data_dir))
+    return reports.matching_count(_dashboard_records(spark, data_dir, "ticket_type"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import reports, rules
 from roadlens.operators.cleaning import clean_records, violation_records
-from roadlens.operators.summary import traffic_summary
+from roadlens.operators.summary import daily_report, traffic_summary
 from roadlens.schemas import PASSAGE_COLUMNS
 from roadlens.session import run_dir
 from roadlens.sources.tables import read_passages, spread
@@ -111,6 +111,11 @@ def traffic_summary_from_passages(spark: SparkSession, data_dir: str) -> DataFra
     return traffic_summary(clean_passages(spark, data_dir))
 
 
+def location_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per intersection and local day: vehicles, mean speed, distinct plates and offences."""
+    return daily_report(clean_passages(spark, data_dir))
+
+
 def passage_message_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every passage and write it as one JSON message to a message folder.
 
@@ -118,7 +123,6 @@ def passage_message_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     same continuously, to a folder or a Kafka topic.
     """
     folder = run_dir(spark, "passage_messages") + "/messages"
-    # JSON encoding is the costly step: spread a table that scans as few tasks.
     passage_messages(spread(_passages(spark, data_dir))).write.text(folder)
     return spark.read.text(folder)
 

@@ -6,15 +6,17 @@ pretty arrays, arrays still open while being written, single objects, text with
 byte-order mark and CRLF line ends. Files can be empty, blank, broken or not UTF-8.
 
 Design: one row per file (path, container, modified_at, size, content). The file
-choice runs on metadata only, so its scan prunes the content column; only the
-chosen files' bytes are read. Splitting a file into records is a projection plus an
+choice runs on metadata only, so its scan prunes the content column. It has a dozen
+rows by default, whose paths then select the content: files of a folder are opened by
+path, and a stored table is scanned with a filter on the path. Splitting a file into records is a projection plus an
 `explode`, all built-in expressions. A file is one row, so one file is handled by
 one task; for very large JSON Lines files use `read_json_lines`, which splits files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from pyspark.sql.types import StructType
 from roadlens.config import SNAPSHOT_FILES
 from roadlens.functions.json_text import (
     candidate_lines,
+    is_json_object,
     is_single_json_value,
     strip_bom,
     strip_json_space,
@@ -31,14 +34,14 @@ from roadlens.functions.json_text import (
 from roadlens.functions.lenient import raw_schema, typed_fields
 from roadlens.functions.planning import compute_once
 from roadlens.schemas import RECORD_SCHEMA, SUMMARY_SCHEMA
-from roadlens.sources.tables import spread
 
 
-def list_container(spark: SparkSession, path: str, container: str | None = None) -> DataFrame:
+def list_container(spark: SparkSession, path: str | list[str], container: str | None = None) -> DataFrame:
     """Files under a container folder, as rows of (path, container, modified_at, size, content).
 
     Uses Spark's binaryFile source: listing is distributed for large folders, and
-    `content` is only read for files whose rows reach a step that uses it.
+    `content` is read for every listed file if a step uses it, so choose files first
+    and list those alone (see `chosen_files`).
     Zero-byte files are not listed, which matches the rule that empty files never count.
     A file removed between listing and reading (retention, compaction) is skipped
     rather than failing the load.
@@ -49,10 +52,12 @@ def list_container(spark: SparkSession, path: str, container: str | None = None)
         .option("ignoreMissingFiles", "true")
         .load(path)
     )
-    name = container if container is not None else path.rstrip("/").rsplit("/", 1)[-1]
+    if container is None:
+        first = path if isinstance(path, str) else path[0]
+        container = first.rstrip("/").rsplit("/", 1)[-1]
     return files.select(
         F.col("path"),
-        F.lit(name).alias("container"),
+        F.lit(container).alias("container"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size"),
         F.col("content"),
@@ -81,14 +86,23 @@ def recent_files(files: DataFrame, limits: Mapping[str, int] = SNAPSHOT_FILES) -
     )
 
 
-def chosen_files(files: DataFrame, limits: Mapping[str, int] = SNAPSHOT_FILES) -> DataFrame:
+def chosen_files(
+    files: DataFrame,
+    limits: Mapping[str, int] = SNAPSHOT_FILES,
+    open_paths: Callable[[list[str]], DataFrame] | None = None,
+) -> DataFrame:
     """The recent files with their content and rank.
 
-    The choice has at most sum(limits) rows, so it is broadcast to pick the files'
-    content without shuffling the file table.
+    The choice is made now, on metadata; it has at most sum(limits) rows. `open_paths`
+    reads the chosen files alone; without it, `files` is filtered by path, which reaches a
+    Parquet scan.
     """
-    choice = recent_files(files, limits).select("path", "rank")
-    return files.join(F.broadcast(choice), "path")
+    ranks = {row["path"]: row["rank"] for row in recent_files(files, limits).select("path", "rank").collect()}
+    if not ranks:
+        return files.where(F.lit(False)).withColumn("rank", F.lit(None).cast("int"))
+    found = open_paths(list(ranks)) if open_paths else files
+    rank = F.create_map(*(F.lit(x) for pair in ranks.items() for x in pair))
+    return found.where(F.col("path").isin(*ranks)).withColumn("rank", rank[F.col("path")])
 
 
 def json_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -119,14 +133,19 @@ def json_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def _array_objects(text):
     """Object elements of a JSON array, each as its own JSON text.
 
-    Elements are read twice, as text (which keeps each object's own spelling) and
-    as variants (which keep the JSON type, so a string holding `{...}` is not
-    mistaken for an object).
+    The text of an element doesn't tell an object from a string that holds `{...}`.
+    If all elements read as maps, they are objects (or null). In a mixed array, variants
+    tell the types. Variants reject a key repeated within an object; a mixed array with
+    such an object takes every element whose text is a JSON object.
     """
     texts = F.from_json(text, "array<string>")
     kinds = F.transform(F.from_json(text, "array<variant>"), lambda e: F.to_json(e).startswith("{"))
     pairs = F.arrays_zip(texts.alias("text"), kinds.alias("is_object"))
-    return F.transform(F.filter(pairs, lambda p: p["is_object"]), lambda p: p["text"])
+    return (
+        F.when(F.from_json(text, "array<map<string,string>>").isNotNull(), F.filter(texts, lambda t: t.isNotNull()))
+        .when(kinds.isNotNull(), F.transform(F.filter(pairs, lambda p: p["is_object"]), lambda p: p["text"]))
+        .otherwise(F.filter(texts, is_json_object))
+    )
 
 
 def decode_records(records: DataFrame, schema: StructType, keep: list[str] | None = None) -> DataFrame:
@@ -156,10 +175,9 @@ def load_summary_snapshot(files: DataFrame, max_files: int = SNAPSHOT_FILES["out
 def load_container(files: DataFrame, container: str = "violations", schema: StructType = RECORD_SCHEMA) -> DataFrame:
     """Typed records of every non-empty file of a container, for history-wide reporting.
 
-    `files` is a scan of stored files; when it scans as few tasks the selected files
-    are spread over the cluster before their text is parsed.
+    `schema` may hold just the fields that are needed; others are then not decoded.
     """
-    selected = spread(files.where((F.col("container") == container) & (F.col("size") > 0)))
+    selected = files.where((F.col("container") == container) & (F.col("size") > 0))
     return decode_records(json_records(selected), schema)
 
 
@@ -212,7 +230,11 @@ def load_snapshot(
     if max_files is None:
         chosen = files.where(F.col("size") > 0).withColumn("rank", F.lit(None).cast("int"))
     else:
-        chosen = chosen_files(files, {name: max_files})
+        chosen = chosen_files(
+            files,
+            {name: max_files},
+            lambda paths: list_container(spark, [re.sub(r"([\\*?\[\]{}])", r"\\\1", p) for p in paths], name),
+        )
     rows = decode_records(json_records(chosen, keep=["rank"]), schema, keep=["path", "ordinal", "rank"])
     errors = load_errors(chosen).withColumn("error", F.lit("not valid UTF-8"))
     return rows, errors

@@ -6,8 +6,6 @@ be one file or a folder of part files.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -40,12 +38,11 @@ def read_container_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_source_path(path: str) -> str:
     """A path Spark's file stream source accepts.
 
-    The file source watches a folder or a glob. A single file is turned into a glob
-    that matches only that file (its last character in brackets).
+    The file source watches a folder or a glob, not a single file. A glob that matches
+    only this path (its last character in brackets) serves for both, in any file system.
     """
-    if os.path.isfile(path):
-        return f"{path[:-1]}[{path[-1]}]"
-    return path
+    path = path.rstrip("/")
+    return path if set(path) & set("*?[]{}") else f"{path[:-1]}[{path[-1]}]"
 
 
 def read_table_stream(
@@ -53,45 +50,24 @@ def read_table_stream(
     path: str,
     schema: StructType,
     max_files_per_trigger: int | None = None,
-    spread_batches: bool = False,
 ) -> DataFrame:
-    """Stream a Parquet table (folder, glob or single file) with a declared schema.
-
-    With `spread_batches`, micro-batches are dealt round-robin over the cluster's
-    default parallelism when the stored table scans as fewer tasks than that (see
-    `spread`); a table with enough splits streams without the extra shuffle.
-    """
+    """Stream a Parquet table (folder, glob or single file) with a declared schema."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(stream_source_path(path))
-    if spread_batches:
-        table = spark.read.schema(schema).parquet(path)
-        if spread(table) is not table:
-            stream = stream.repartition(spark.sparkContext.defaultParallelism)
-    return stream
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give CPU-heavy per-row work (JSON parsing) on a scanned table enough tasks.
-
-    A table stored as a few large Parquet row groups scans as a few tasks, and
-    parsing in them would leave most cores idle. When the scan has at most half of
-    `min_partitions` (default: the cluster's default parallelism) tasks, rows are
-    dealt round-robin to that many partitions. Closer to the target the gain is
-    under 2x and does not pay for moving the data, so such input, and any large
-    table, is returned unchanged and costs no shuffle. Streams are returned unchanged.
-
-    Apply it to a scan (with filters or projections), not to a plan with a shuffle:
-    counting the partitions of such a plan makes adaptive execution run its stages.
+    return reader.parquet(stream_source_path(path))
+
+
+#: The number of partitions that `spread` deals rows to; unset: rows stay where the scan puts them.
+SPREAD_SETTING = "spark.roadlens.spreadPartitions"
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal rows round-robin to `partitions` before work that is heavy for each row, such as JSON parsing.
+
+    Without the argument the Spark setting `spark.roadlens.spreadPartitions` decides, and
+    without that nothing is moved. Set it for tables stored as a few large Parquet row
+    groups, which scan as few tasks; tables with enough splits don't gain from it.
     """
-    if df.isStreaming:
-        return df
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        scanned = df.rdd.getNumPartitions()
-    except NotImplementedError:  # a Spark Connect client cannot count partitions: leave as is
-        return df
-    if 2 * scanned > target:
-        return df
-    return df.repartition(target)
+    partitions = partitions or int(df.sparkSession.conf.get(SPREAD_SETTING, "0"))
+    return df.repartition(partitions) if partitions else df

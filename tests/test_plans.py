@@ -69,16 +69,21 @@ def test_newest_files_are_a_partial_top_k(spark, small):
     assert "content" not in scan
 
 
-def test_snapshot_content_is_fetched_with_a_bounded_broadcast(spark, small):
+def test_snapshot_scan_is_filtered_by_the_chosen_paths(spark, small):
     text = plan_text(container_jobs.violation_snapshot_load(spark, small))
-    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    pushed = next(line for line in text.splitlines() if line.startswith("PushedFilters"))
+    assert "In(path" in pushed and "Join" not in text
 
 
-def test_messages_are_parsed_once_after_spreading(spark, small):
+def test_messages_are_parsed_once(spark, small):
     text = plan_text(message_jobs.clean_messages(spark, small))
-    tree = text.split("\n\n")[0]
-    assert tree.index("Generate") < tree.index("Exchange")  # the parse sits above the spread
-    assert text.count("from_json(") == 2  # the body once, the violations array once
+    assert "Exchange" not in text  # nothing is moved unless a setting asks for it
+    assert text.count("from_json(") == 4  # two tests of validity, the body, and the violations array
+
+
+def test_reports_decode_only_their_fields(spark, small):
+    text = plan_text(container_jobs.ticket_breakdown(spark, small))
+    assert "ticket_type" in text and "seatbelt_worn" not in text
 
 
 def test_streaming_jobs_use_no_python(spark, small):
@@ -92,21 +97,17 @@ def test_streaming_jobs_use_no_python(spark, small):
     assert "EventTimeWatermark" in text
 
 
-def test_spread_only_under_partitioned_scans(spark, tmp_path):
-    from roadlens.sources.tables import spread
-
-    few = tmp_path / "few"
-    many = tmp_path / "many"
-    spark.range(1000).coalesce(1).write.parquet(str(few))
-    spark.range(1000).repartition(16).write.parquet(str(many))
-    one = spark.read.parquet(str(few))
-    spread_one = spread(one, min_partitions=8)
-    assert spread_one is not one and spread_one.rdd.getNumPartitions() == 8
-    table = spark.read.parquet(str(many))
-    scanned = table.rdd.getNumPartitions()
-    assert spread(table, min_partitions=2 * scanned - 1) is table
-    assert spread(table, min_partitions=2 * scanned).rdd.getNumPartitions() == 2 * scanned
+def test_spread_follows_its_argument_or_setting(spark):
+    from roadlens.sources.tables import SPREAD_SETTING, spread
 
+    table = spark.range(100).coalesce(1)
+    assert spread(table) is table
+    assert spread(table, 5).rdd.getNumPartitions() == 5
+    spark.conf.set(SPREAD_SETTING, "3")
+    try:
+        assert spread(table).rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.unset(SPREAD_SETTING)
 
 def test_every_job_is_listed_with_a_description():
     from roadlens.__main__ import available_jobs

@@ -183,19 +183,50 @@ def test_passage_summary_folder_equals_batch_up_to_the_watermark(spark, data_roo
 
 
 
-def test_date_backfill_keeps_other_dates(spark, data_root, tmp_path):
+def test_backfill_of_a_date_redoes_it_and_keeps_the_others(spark, data_root, tmp_path):
+    import datetime as dt
+
     from roadlens.plans.backfill import run_backfill
     from roadlens.sources.tables import read_passages
 
     passages = read_passages(spark, f"{data_root}/sf0.001").where(F.col("timestamp").isNotNull())
-    records, summaries = str(tmp_path / "v"), str(tmp_path / "s")
-    run_backfill(passages, records, summaries)
-    full = spark.read.parquet(records).count()
-    one_day = passages.where(F.to_date("timestamp") == F.lit("2026-04-10").cast("date"))
-    run_backfill(one_day, records, summaries, replace="dates")
-    assert spark.read.parquet(records).count() == full
-    run_backfill(one_day, records, summaries)
-    assert spark.read.parquet(records).count() < full
+    paths = [str(tmp_path / "v"), str(tmp_path / "s")]
+    run_backfill(passages, *paths)
+    before = [spark.read.parquet(p).collect() for p in paths]
+    run_backfill(passages, *paths, dates=[dt.date(2026, 4, 10)])
+    for path, rows in zip(paths, before):
+        assert_same_rows(spark.read.parquet(path).collect(), rows, rows[0].asDict())
+        assert all(len(list(day.glob("part-*"))) == 1 for day in (tmp_path / path).glob("event_date=*"))
+    # Without passages the redone date is empty in what is written, and the others stay.
+    run_backfill(passages.where("speed_kmh < 0"), *paths, dates=[dt.date(2026, 4, 11)])
+    assert spark.read.parquet(paths[0]).count() == len(before[0])
+
+
+def test_backfill_without_tickets_has_no_rows(spark, tmp_path):
+    from roadlens.plans.backfill import enforcement_backfill
+    from roadlens.schemas import PASSAGE_SCHEMA
+
+    spark.createDataFrame([], PASSAGE_SCHEMA).write.parquet(str(tmp_path / "passages.parquet"))
+    assert enforcement_backfill(spark, str(tmp_path)).collect() == []
+
+
+def test_written_violation_lines_read_back(spark, data_root, tmp_path):
+    from roadlens.plans import message_jobs
+    from roadlens.schemas import MESSAGE_KEY, RECORD_COLUMNS, RECORD_SCHEMA
+    from roadlens.sources.containers import decode_records, read_json_lines
+
+    folder, data_dir = str(tmp_path / "lines"), f"{data_root}/sf0.001"
+    lines = message_jobs.violation_record_files(spark, data_dir)
+    lines.select(lines.columns[-1]).write.text(folder)
+    found = decode_records(read_json_lines(spark, folder), RECORD_SCHEMA, keep=["path"])
+    expected = message_jobs.violation_records(spark, data_dir).drop(*MESSAGE_KEY)
+    assert_same_rows(found.collect(), expected.collect(), [c for c in RECORD_COLUMNS if c in expected.columns])
+
+
+def test_zero_delay_gives_a_valid_interval():
+    from roadlens.streaming.enforcement import watermark_delay
+
+    assert watermark_delay(0) == "0 milliseconds" and watermark_delay(60) == "59999 milliseconds"
 
 
 def test_a_failing_output_stops_its_partner(spark, tmp_path):
