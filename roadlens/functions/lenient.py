@@ -30,8 +30,8 @@ from pyspark.sql.types import (
 # ISO 8601 date-time (extended format) that carries its own zone: `Z` or a `+hh:mm` offset.
 _ZONED_TIME = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\s*$"
 
-# A decimal number, with or without fraction and exponent.
-_DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+# A decimal number, with or without fraction and exponent, or how JSON writers spell what isn't finite.
+_DECIMAL = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity)\s*$"
 
 
 def to_boolean(text: Column) -> Column:
