@@ -53,6 +53,11 @@ def full_container_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _records(spark, data_dir)
 
 
+def summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored five-minute summaries, one row per location and window."""
+    return containers.summary_history(spread(_files(spark, data_dir)))
+
+
 def snapshot_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored files that are not valid UTF-8, which loading skips."""
     return containers.load_errors(_files(spark, data_dir))

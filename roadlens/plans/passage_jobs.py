@@ -7,10 +7,13 @@ Every job takes (spark, data_dir) and returns a lazy DataFrame over
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.operators import reports, rules
+from roadlens.operators import incidents, reports, rules
 from roadlens.operators.cleaning import clean_records, violation_records
+from roadlens.operators.forecast import hourly_forecast
 from roadlens.operators.summary import daily_report, traffic_summary
 from roadlens.schemas import PASSAGE_COLUMNS
 from roadlens.session import run_dir
@@ -130,3 +133,19 @@ def passage_message_producer(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plates ticketed at two or more intersections on the same local day."""
     return reports.repeat_offenders(violation_records_from_passages(spark, data_dir))
+
+
+def accident_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per intersection: when each began and ended, its lanes and its reports."""
+    return incidents.accident_log(_passages(spark, data_dir))
+
+
+def cloned_plates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plates read at two different intersections within one minute."""
+    return incidents.cloned_plates(_passages(spark, data_dir))
+
+
+def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly vehicles per intersection in the week from 27 April 2026, predicted from the three weeks before."""
+    learn_from, start = (datetime(2026, 4, day, tzinfo=timezone.utc) for day in (6, 27))
+    return hourly_forecast(clean_passages(spark, data_dir), learn_from, start)

@@ -181,6 +181,25 @@ def load_container(files: DataFrame, container: str = "violations", schema: Stru
     return decode_records(json_records(selected), schema)
 
 
+def summary_history(files: DataFrame) -> DataFrame:
+    """Every stored five-minute summary once: one row per location and window_end.
+
+    A window that is stored several times has the whole record of the newest file (ties: by path, then
+    the lowest ordinal). `versions` counts its records, and `path` names the file the row came from.
+    Records without a location or a window_end are left out.
+    """
+    selected = files.where((F.col("container") == "output") & (F.col("size") > 0))
+    stored = decode_records(json_records(selected, keep=["modified_at"]), SUMMARY_SCHEMA, keep=["path", "ordinal", "modified_at"])
+    newest = F.struct(-F.unix_micros("modified_at"), "path", "ordinal")
+    kept = [f.name for f in SUMMARY_SCHEMA if f.name not in ("location", "window_end")]
+    windows = (
+        stored.where("location IS NOT NULL AND window_end IS NOT NULL")
+        .groupBy("location", "window_end")
+        .agg(F.min_by(F.struct(*kept, "path"), newest).alias("record"), F.count(F.lit(1)).alias("versions"))
+    )
+    return windows.select("location", "window_end", "record.*", "versions").select(*SUMMARY_SCHEMA.names, "versions", "path")
+
+
 def load_errors(files: DataFrame) -> DataFrame:
     """Non-empty files whose bytes are not valid UTF-8: loading skips them and goes on."""
     return files.where((F.col("size") > 0) & utf8_text(F.col("content")).isNull()).select("path", "container")
@@ -189,16 +208,14 @@ def load_errors(files: DataFrame) -> DataFrame:
 def read_json_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Records of large JSON Lines files, read with a splittable line reader.
 
-    Returns (path, record). Lines are trimmed and lose trailing commas as in
+    Returns (path, record). Lines end at LF or CRLF. They are trimmed and lose trailing commas as in
     `json_records`; lines that are not one JSON object are skipped. Unlike
     `json_records` this reads one file with many tasks, so it suits JSON Lines only.
     """
-    lines = spark.read.text(paths).select(F.input_file_name().alias("path"), F.col("value"))
-    line = F.regexp_replace(F.regexp_replace(F.col("value"), r"(?U)^\s+|\s+$", ""), ",+$", "")
-    return (
-        lines.select("path", strip_bom(line).alias("record"))
-        .where(F.col("record").startswith("{") & is_single_json_value(F.col("record")))
-    )
+    lines = spark.read.text(paths, lineSep="\n").select(F.input_file_name().alias("path"), F.col("value"))
+    line = F.regexp_replace(F.regexp_replace(strip_bom(F.col("value")), r"(?U)^\s+|\s+$", ""), ",+$", "")
+    records = compute_once(lines, ["path"], {"record": line})
+    return records.where(F.col("record").startswith("{") & is_single_json_value(F.col("record")))
 
 
 def load_snapshot(
