@@ -24,8 +24,10 @@ _BLOCKS = frozenset(
 #: What an opening tag ends, if it is open.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 _HOLDS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("table",), "th": ("table",), "option": ("select",)}
-#: Elements that never hold main text.
-_ASIDE = frozenset("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
+#: Elements whose text is not part of the page's text.
+_NO_TEXT = frozenset("button head iframe noscript object script select style svg template textarea title".split())
+#: Elements that hold no main text, unless they are around all of it.
+_ASIDE = frozenset("aside dialog footer form menu nav".split())
 _ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 #: Words in an element's class or id that say the same.
 _NAMES = re.compile(
@@ -33,13 +35,18 @@ _NAMES = re.compile(
     r"pager|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Words for the layout of what is around a sidebar, comments and the like.
+_LAYOUT = re.compile(r"(?<![^\s_-])(?:has|with|without|no)[_-]+\S+", re.IGNORECASE)
+_REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.IGNORECASE)
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "children", "out", "article", "chars", "link_chars", "tags", "link_tags", "density", "total", "chosen")
+    __slots__ = ("tag", "parent", "children", "out", "aside", "replies", "named", "own", "every", "plain", "in_article", "article", "chars", "link_chars", "tags", "link_tags", "density", "total", "chosen")
 
     def __init__(self, tag: str, parent: _Element | None, out: bool):
         self.tag, self.parent, self.children, self.out = tag, parent, [], out
+        self.aside = self.replies = self.named = False
+        self.own = self.every = self.plain = self.in_article = 0
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density, self.total, self.chosen = 0.0, 0.0, False
         #: The outermost article around it or itself, or else the main element.
@@ -82,12 +89,11 @@ class _Page(HTMLParser):
             self.now.tags += 1
             return
         given = dict(attrs)
-        out = self.now.out or tag in _ASIDE or (given.get("role") or "").lower() in _ROLES or "hidden" in given
-        if not out and tag not in ("html", "body", "article", "main"):
-            out = bool(_NAMES.search(f"{given.get('class') or ''} {given.get('id') or ''}"))
-        if tag == "header" and not out:  # a page's header, but not an article's
-            out = self.now.article is None
-        self.now = _Element(tag, self.now, out)
+        names = _LAYOUT.sub(" ", f"{given.get('class') or ''} {given.get('id') or ''}")
+        header = tag == "header" and self.now.article is None  # a page's header, but not an article's
+        self.now = _Element(tag, self.now, self.now.out or tag in _NO_TEXT or "hidden" in given)
+        self.now.named, self.now.replies = bool(_NAMES.search(names)), bool(_REPLIES.search(names))
+        self.now.aside = tag in _ASIDE or header or (given.get("role") or "").lower() in _ROLES or self.now.named and tag not in ("html", "body", "article", "main")
         self.elements.append(self.now)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -102,12 +108,44 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.now.out:
             self.texts.append((self.now, self.block, data))
-            self.now.chars += 0 if data.isspace() else len(data)
+            self.now.own += 0 if data.isspace() else len(data)
+
+
+def _leave_out(elements: list[_Element]) -> None:
+    """Leave out what stands aside, but not an element around the page's article or around most of its unlinked text.
+
+    Such an element holds more text than all that stands in no aside. If an article stands in none, a longer footer or
+    notice is still no text of the page. Readers' comments are left out unless the article is in them and nothing outside.
+    """
+    free = total = free_article = 0
+    within, linked = set(), set()
+    for e in elements:
+        if e.aside or e.parent in within:
+            within.add(e)
+        if e.tag == "a" or e.parent in linked:
+            linked.add(e)
+        e.every = e.plain = 0 if e.out or e in linked else e.own
+        total += e.every
+        free += 0 if e in within else e.every
+        free_article += 0 if e in within or not e.article else e.every
+    for e in reversed(elements):
+        if e.tag in ("article", "main") and not e.named:
+            e.in_article = e.plain
+        if e.aside:
+            most = not free_article and e.plain > free and 2 * e.every > total
+            e.aside = not (most or e.in_article > free) or e.replies and (free > 0 or not e.in_article)
+        if e.parent:
+            e.parent.every += e.every
+            if not e.aside:
+                e.parent.plain, e.parent.in_article = e.parent.plain + e.plain, e.parent.in_article + e.in_article
+    for e in elements:
+        e.out |= e.aside or e.parent is not None and e.parent.out
 
 
 def _measure(elements: list[_Element]) -> None:
     """Fill in the counts, densities and density sums, from the innermost elements outwards."""
     for e in reversed(elements):
+        e.chars += e.own
         if e.tag == "a":
             e.link_chars, e.link_tags = e.chars, e.tags + 1
         if e.parent and not e.out:
@@ -153,6 +191,7 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html)
     page.close()
+    _leave_out(page.elements)
     _measure(page.elements)
     _choose(page.elements)
     blocks: dict[int, list[str]] = {}
