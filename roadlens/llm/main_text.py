@@ -3,6 +3,7 @@
 Every element of a page gets a density: its characters per tag, less the more of them lie in links. Content sits
 where dense children add up, so the element with the greatest sum of its children's densities is chosen. The least
 density on its path up to the body is the threshold for its neighbours: those at least as dense belong to the text.
+Article tags only widen that choice: to the whole article around it, and to the articles beside it that hold no links.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ _NAMES = re.compile(
 #: Words for the layout of what is around a sidebar, comments and the like.
 _LAYOUT = re.compile(r"(?<![^\s_-])(?:has|with|without|no)[_-]+\S+", re.IGNORECASE)
 _REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.IGNORECASE)
+#: Elements that are one piece of text, and so are never chosen as what holds the text.
+_PIECES = frozenset("a abbr b big cite code dd dt em font h1 h2 h3 h4 h5 h6 i label li mark p q s small span strong sub sup time tr u".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class _Element:
@@ -160,6 +164,7 @@ def _measure(elements: list[_Element]) -> None:
         tags, links, link_tags = max(e.tags, 1), max(e.link_chars, 1), max(e.link_tags, 1)
         base = math.log(e.chars / max(e.chars - e.link_chars, 1) * e.link_chars + linked * e.chars + math.e)
         e.density = e.chars / tags * max(math.log(e.chars / links * tags / link_tags), 0.0) / max(math.log(base), 1.0)
+        e.total += e.density * e.own / e.chars  # text that stands in no child
         if e.parent:
             e.parent.total += e.density
 
@@ -167,19 +172,23 @@ def _measure(elements: list[_Element]) -> None:
 def _choose(elements: list[_Element]) -> None:
     """Mark the elements that hold the main text."""
     inside = [e for e in elements if not e.out]
-    marked = [e for e in inside if e.article]  # if the page says where its articles are, the text is in one of them
-    best = max(marked or inside, key=lambda e: (e.total, e.density))
-    if best.article:
-        best.article.chosen = True
-    else:
-        path = [best]
-        while path[-1].parent:
-            path.append(path[-1].parent)
-        threshold = min(e.density for e in path)
-        best.chosen = True
-        for e in path[1:]:
-            for child in e.children:
-                child.chosen |= child.density >= threshold > 0 and child not in path
+    best = max((e for e in inside if e.tag not in _PIECES), key=lambda e: (e.total, e.density))
+    while inner := [c for c in best.children if not c.out and c.tag not in _PIECES and c.density > 0.8 * best.total]:
+        best = inner[0]  # nearly all of the sum is this child's, and the others are its neighbours
+    path = [best]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    threshold = min(e.density for e in path)
+    if best.article and best.article.tag == "article":
+        path = path[path.index(best.article) :]
+    path[0].chosen = True
+    for inner, e in zip(path, path[1:]):
+        heads = False
+        for child in reversed([c for c in e.children if not c.out and c.chars]):
+            part = path[0].tag == child.tag == "article" and not child.link_chars
+            headed = heads and child.tag in _HEADINGS  # the heading of what follows
+            child.chosen |= child is not inner and (child.density >= threshold > 0 or part or headed)
+            heads = child.chosen or child is inner
     for e in inside:
         e.chosen |= e.parent is not None and e.parent.chosen
 
