@@ -27,13 +27,15 @@ class RandomText:
     """Strings of one character class that are random by their entropy.
 
     A string is a run of at least `window` characters of the alphabet. It is found if some window of so
-    many characters has an entropy of at least `bits` per character.
+    many characters has an entropy of at least `bits` per character. If the alphabet has separators, as in paths
+    and slugs, words, numbers and UUIDs between them are no part of a string (see ORDINARY).
     """
 
     kind: str
     alphabet: str
     bits: float
     window: int = 20
+    separated: bool = False
 
     @property
     def pattern(self) -> str:
@@ -48,7 +50,15 @@ FORMS = (
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 RANDOM = (
     RandomText("random_hex", "0123456789abcdefABCDEF", 3.0),
-    RandomText("random_base64", _LETTERS.upper() + _LETTERS + "0123456789+/-_=", 3.75),
+    RandomText("random_base64", _LETTERS.upper() + _LETTERS + "0123456789+/-_=", 3.75, separated=True),
+)
+_BETWEEN, _INSIDE = "[-+/_=]", "[A-Za-z0-9]"
+_WORD = f"(?:[0-9]++[a-z]{{0,2}}+|[A-Z]?+[a-z]++[0-9]{{0,4}}+|[A-Z]++[0-9]{{0,4}}+)(?!{_INSIDE})"
+#: What isn't random between separators: UUIDs, and words or numbers of 5 characters or more.
+#: A shorter one by itself stays, as a random string can have separators close to each other.
+ORDINARY = (
+    f"^{_BETWEEN}++|[-+/_]++$|{_BETWEEN}*+(?<!{_INSIDE})(?:[0-9a-fA-F]{{8}}(?:-[0-9a-fA-F]{{4}}){{3}}-[0-9a-fA-F]{{12}}(?!{_INSIDE})"
+    f"|(?={_INSIDE}{{5}}){_WORD}){_BETWEEN}*+"
 )
 #: Strings that look random but aren't secret: without digits or without letters, UUIDs, and stated examples.
 ALLOWED = r"^[^0-9]*$|^[^A-Za-z]*$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i:example|sample|placeholder|dummy)"
@@ -111,9 +121,24 @@ def _random_part(codes: Column, kind: RandomText) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.size(codes)), start, move, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
 
 
+def _between_ordinary(run: Column) -> Column:
+    """The parts of a run (start, text) that ORDINARY leaves."""
+    steps = F.arrays_zip(F.split(run["text"], ORDINARY, -1).alias("gap"), F.regexp_extract_all(run["text"], F.lit(ORDINARY), F.lit(0)).alias("cut"))
+
+    def add(done: Column, step: Column) -> Column:
+        part = F.struct(done["at"].alias("start"), step["gap"].alias("text"))
+        return F.struct((done["at"] + F.length(step["gap"]) + F.coalesce(F.length(step["cut"]), F.lit(0))).alias("at"), F.concat(done["parts"], F.array(part)).alias("parts"))
+
+    start = F.struct(run["start"].alias("at"), F.array().cast("array<struct<start:bigint,text:string>>").alias("parts"))
+    return F.aggregate(steps, start, add, lambda done: done["parts"])
+
+
 def random_spans(text: Column, kind: RandomText, allowed: str) -> Column:
     """The random parts of a text's strings of one character class, without those that `allowed` matches."""
-    strings = F.filter(matches(text, kind.pattern), lambda m: ~m["text"].rlike(allowed))
+    strings = F.transform(matches(text, kind.pattern), lambda m: F.struct(m["start"].alias("start"), m["text"].alias("text")))
+    if kind.separated:
+        strings = F.filter(F.flatten(F.transform(strings, _between_ordinary)), lambda m: F.length(m["text"]) >= kind.window)
+    strings = F.filter(strings, lambda m: ~m["text"].rlike(allowed))
     coded = F.transform(strings, lambda m: F.struct(m["start"].alias("start"), F.transform(F.split(m["text"], ""), lambda c: F.position(c, F.lit(kind.alphabet))).alias("codes")))
     parts = F.transform(coded, lambda m: F.struct(m["start"].alias("start"), _random_part(m["codes"], kind).alias("part")))
     spans = F.transform(
@@ -123,19 +148,34 @@ def random_spans(text: Column, kind: RandomText, allowed: str) -> Column:
     return F.when(text.rlike(kind.pattern), spans).otherwise(F.array()).cast(SPANS)
 
 
+def _blank(text: Column, spans: Column) -> Column:
+    """The text with a line feed for every character of the spans, so that all places stay."""
+
+    def add(done: Column, s: Column) -> Column:
+        start = F.greatest(done["at"], s["start"])
+        kept = F.substring(text, (done["at"] + 1).cast("int"), (start - done["at"]).cast("int"))
+        end = F.greatest(start, s["end"])
+        return F.struct(end.alias("at"), F.concat(done["text"], kept, F.repeat(F.lit("\n"), (end - start).cast("int"))).alias("text"))
+
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
+    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    blanked = F.aggregate(by_start, start, add, lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
+    return F.when(F.size(spans) > 0, blanked).otherwise(text)
+
+
 def find_secrets(docs: DataFrame, forms: tuple[Form, ...] = FORMS, random: tuple[RandomText, ...] = RANDOM, allowed: str = ALLOWED) -> DataFrame:
     """Add `secrets`: the spans (kind, start, end) of secrets in `text`, by start and then in the order of kinds.
 
-    Known forms come first among the kinds, then random strings. A random string that overlaps an earlier
-    kind's span is that secret again and isn't listed. A null or empty text has none. All rows and columns stay;
+    Known forms come first among the kinds, then random strings. Those are looked for in what the earlier kinds'
+    spans leave of the text, so no secret is listed again, and one that follows another in the same run is found. A null or empty text has none. All rows and columns stay;
     a column already named secrets is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     known = [known_spans(text, form) for form in forms]
     found = docs.withColumn("secrets", F.concat(*known).cast(SPANS) if known else F.array().cast(SPANS))
     for kind in random:
-        more = F.filter(random_spans(text, kind, allowed), lambda m: ~F.exists("secrets", lambda s: (s["start"] < m["end"]) & (m["start"] < s["end"])))
-        found = found.withColumn("secrets", F.concat("secrets", more))
+        found = found.withColumn("secrets", F.struct(F.col("secrets").alias("spans"), _blank(text, F.col("secrets")).alias("rest")))
+        found = found.withColumn("secrets", F.concat("secrets.spans", random_spans(F.col("secrets.rest"), kind, allowed)))
     order = F.array(*(F.lit(x.kind) for x in (*forms, *random)))
     ranked = F.array_sort(F.transform("secrets", lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
     return found.withColumn("secrets", F.transform(ranked, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
