@@ -54,11 +54,11 @@ RANDOM = (
 )
 _BETWEEN, _INSIDE = "[-+/_=]", "[A-Za-z0-9]"
 _WORD = f"(?:[0-9]++[a-z]{{0,2}}+|[A-Z]?+[a-z]++[0-9]{{0,4}}+|[A-Z]++[0-9]{{0,4}}+)(?!{_INSIDE})"
-#: What isn't random between separators: UUIDs, and words or numbers of 5 characters or more.
+#: What isn't random between separators: UUIDs, neighbouring words or numbers, and single ones of 5 characters or more.
 #: A shorter one by itself stays, as a random string can have separators close to each other.
 ORDINARY = (
     f"^{_BETWEEN}++|[-+/_]++$|{_BETWEEN}*+(?<!{_INSIDE})(?:[0-9a-fA-F]{{8}}(?:-[0-9a-fA-F]{{4}}){{3}}-[0-9a-fA-F]{{12}}(?!{_INSIDE})"
-    f"|(?={_INSIDE}{{5}}){_WORD}){_BETWEEN}*+"
+    f"|{_WORD}(?:{_BETWEEN}++{_WORD})++|(?={_INSIDE}{{5}}){_WORD}){_BETWEEN}*+"
 )
 #: Strings that look random but aren't secret: without digits or without letters, UUIDs, and stated examples.
 ALLOWED = r"^[^0-9]*$|^[^A-Za-z]*$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i:example|sample|placeholder|dummy)"
