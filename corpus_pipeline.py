@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from roadlens.llm.jobs import GOOD, table, tokenizer_file
 from roadlens.llm.mixing import take_mixture
-from roadlens.llm.near_duplicates import near_duplicates
+from roadlens.llm.near_duplicates import near_duplicates, one_row_each
 from roadlens.llm.packing import pack
 from roadlens.llm.quality import fit_quality, quality_score
 from roadlens.llm.scratch import Scratch
@@ -25,8 +25,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of near-duplicate documents keep the one with the smallest doc_id."""
-    extra = Scratch(spark).save(near_duplicates(docs).where("NOT kept").select("doc_id").distinct())
+    """Of near-duplicate documents keep the one with the smallest doc_id, and of rows that repeat a doc_id the longest text."""
+    scratch = Scratch(spark)
+    docs = one_row_each(docs, "text", scratch)
+    extra = scratch.save(near_duplicates(docs).where("NOT kept").select("doc_id"))
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
 
 

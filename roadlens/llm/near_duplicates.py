@@ -184,6 +184,17 @@ def _compare_tiles(percent: int):
     return run
 
 
+def one_row_each(rows: DataFrame, content: str, scratch: Scratch) -> DataFrame:
+    """One row of each doc_id: that with the longest content, or else the last by all columns in their order.
+
+    Rows without a doc_id all stay. Only rows whose doc_id repeats are shuffled.
+    """
+    repeated = scratch.save(rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"))
+    last = F.max(F.struct(F.length(content).alias("length"), F.struct(*rows.columns).alias("row")))
+    once = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(last.alias("last")).select("last.row.*")
+    return rows.join(repeated, "doc_id", "left_anti").select(*rows.columns).union(once)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, signature: Signature = Signature()) -> DataFrame:
     """Group near-duplicate documents.
 
@@ -219,7 +230,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     )
     wanted = scratch.save(groups.select("doc_id").distinct())
     sets = scratch.save(_sets(docs.join(wanted, "doc_id", "left_semi"), shingle_words))
-    found = dealt.join(sets, "doc_id").groupBy("leader", "first", "second").applyInArrow(_compare_tiles(percent), "a long, b long")
+    found = dealt.join(one_row_each(sets, "shingles", scratch), "doc_id").groupBy("leader", "first", "second").applyInArrow(_compare_tiles(percent), "a long, b long")
 
     rows = full.join(classes.select("set_a", "set_b", F.col("doc_id").alias("class_id")), ["set_a", "set_b"])
     reached = connected_components(found, scratch).toDF("class_id", "component_id")
