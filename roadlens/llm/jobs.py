@@ -11,11 +11,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.llm.fill_middle import fill_in_middle, restore_text
 from roadlens.llm.licenses import count_words, license_spans
 from roadlens.llm.main_text import extract_main_text
 from roadlens.llm.mixing import mix
 from roadlens.llm.near_duplicates import near_duplicates
 from roadlens.llm.packing import pack
+from roadlens.llm.periodic_runs import periodic_runs
+from roadlens.llm.personal_data import KINDS, personal_spans
 from roadlens.llm.quality import fit_quality, quality_score
 from roadlens.llm.secrets import FORMS, find_secrets
 from roadlens.llm.token_store import read_store, write_store
@@ -54,19 +57,21 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest(vectors, vectors.where("vec_id % 50 = 0"), 5).withColumn("score", F.col("score").cast("long"))
 
 
+def _listed(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts by known form, and all places."""
     found = find_secrets(table(spark, data_dir, "documents").select("doc_id", "text"))
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     kinds = [form.kind for form in FORMS]
     known = F.filter("secrets", lambda s: s["kind"].isin(kinds))
-    return found.select("doc_id", *map(count, kinds), F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", *map(count, kinds), F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +126,38 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
     return near_duplicates(table(spark, data_dir, "documents"), shingle_words=4, percent=80)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The periodic runs of words of every document: their number, the longest, and checksums of all and of the text without them."""
+    found = periodic_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        (-F.col("longest.less")).alias("length"),
+        F.col("longest.period").alias("period"),
+        F.expr("-1000 * longest.less DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with checksums of the result and of the text restored from it."""
+    made = fill_in_middle(table(spark, data_dir, "documents"))
+    restored = restore_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts of what is written plainly, and all places, disguised ones included."""
+    found = table(spark, data_dir, "documents").select("doc_id", personal_spans(F.col("text")).alias("spans"))
+    plain = F.filter("spans", lambda s: ~s["disguised"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
