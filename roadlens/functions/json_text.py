@@ -1,48 +1,77 @@
-"""Column expressions that classify and split JSON text.
+"""Column expressions that classify, split and read JSON text.
 
-Spark's JSON readers stop after the first complete value and ignore what follows,
-so they cannot tell `{"a":1}` from `{"a":1} junk`. The test used here wraps the
-text in an array twice: text `x` is exactly one JSON value when `[x]` is an array
-of one element and `[x,0]` is an array of two. Either test alone is fooled by a
-stray bracket (`1,2]` passes the second, `{"a":1}]` the first), both together are not.
+Spark's JSON readers stop after the first complete value and ignore what follows, so they cannot tell
+`{"a":1}` from `{"a":1} junk`. Here the text is read as the first element of an array whose second
+element is a mark made from the text itself. Text `x` is exactly one JSON value when `[x,mark]` has two
+elements and the second is the mark: whatever else stands in `x` would end the array early, add
+elements or be invalid. So one parse both checks the text and gives its value.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
+
+from roadlens.functions.planning import bind
 
 # Options that make Spark's JSON parser reject what JSON does not allow.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Characters JSON allows around a value.
 _JSON_SPACE = " \t\r\n"
-# Leading or trailing white space of a line, Unicode spaces included.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Characters with Unicode's White_Space property: what is trimmed from lines.
+WHITE_SPACE = "".join(map(chr, (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
+# The field that holds the mark when objects are read.
+_MARK = "\x01mark"
 
 
 def strip_json_space(text: Column) -> Column:
     return F.btrim(text, F.lit(_JSON_SPACE))
 
 
+def strip_line(line: Column) -> Column:
+    """A line without white space around it, and without the commas at its end."""
+    return F.rtrim(F.btrim(line, F.lit(WHITE_SPACE)), F.lit(","))
+
+
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
 def is_single_json_value(text: Column) -> Column:
     """True when `text` is one complete JSON value with nothing after it; null text gives false."""
-    one = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON))
-    two = F.size(F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", STRICT_JSON))
-    return F.coalesce((one == 1) & (two == 2), F.lit(False))
+    marked = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), _mark(text), F.lit('"]')), "array<string>", STRICT_JSON)
+    return F.coalesce(bind(marked, lambda m: (F.size(m) == 2) & (F.get(m, 1) == _mark(text))), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
     """True when `text` is one complete JSON object (`{}` included)."""
-    return is_single_json_value(text) & F.coalesce(strip_json_space(text).startswith("{"), F.lit(False))
+    return F.coalesce(strip_json_space(text).startswith("{"), F.lit(False)) & is_single_json_value(text)
+
 
+def read_json_object(text: Column, schema: StructType) -> Column:
+    """The fields of the object that `text` is, as a struct; null when it isn't one complete JSON object."""
+    marked_schema = ArrayType(StructType([*schema.fields]).add(_MARK, StringType()))
+    ending = F.concat(F.lit(',{"\\u0001mark":"'), _mark(text), F.lit('"}]'))
+    marked = F.from_json(F.concat(F.lit("["), text, ending), marked_schema, STRICT_JSON)
+    return bind(marked, lambda m: F.when((F.size(m) == 2) & (F.get(m, 1)[_MARK] == _mark(text)), F.get(m, 0)))
 
-def is_json_array(text: Column) -> Column:
-    return is_single_json_value(text) & F.coalesce(strip_json_space(text).startswith("["), F.lit(False))
+
+def array_objects(text: Column) -> Column:
+    """Those elements of a JSON array that are objects, each as its own JSON text.
+
+    Spark gives an element's text, and a string's text can look like an object. So the elements' types are read from
+    a copy of the array in which every string is empty. `text` must be a valid array.
+    """
+    without_escapes = F.regexp_replace(text, r"\\.", "")
+    shapes = F.from_json(F.regexp_replace(without_escapes, '"[^"]*+"', '""'), "array<string>")
+    elements = F.arrays_zip(F.from_json(text, "array<string>").alias("text"), shapes.alias("shape"))
+    return F.transform(F.filter(elements, lambda e: e["shape"].startswith("{")), lambda e: e["text"])
 
 
 def strip_bom(text: Column) -> Column:
     """Drop one leading byte-order mark."""
-    return F.regexp_replace(text, "^\ufeff", "")
+    return F.regexp_replace(text, r"^\x{FEFF}", "")
 
 
 def utf8_text(content: Column) -> Column:
@@ -50,20 +79,7 @@ def utf8_text(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string"))
 
 
-def array_elements(text: Column) -> Column:
-    """Elements of a JSON array as raw JSON texts (objects stay JSON; strings lose their quotes)."""
-    return F.from_json(text, "array<string>")
-
-
-def candidate_lines(text: Column) -> Column:
-    """Lines of a JSON-lines style text that are each one JSON value.
-
-    Each LF or CRLF line is trimmed and loses trailing commas; empty lines, lone
-    brackets and lines that are not one JSON value on their own are dropped.
-    """
-    lines = F.split(text, "\n")
-    cleaned = F.transform(lines, lambda line: F.regexp_replace(F.regexp_replace(line, _EDGE_SPACE, ""), ",+$", ""))
-    return F.filter(
-        cleaned,
-        lambda line: (line != "") & ~line.isin("[", "]") & is_single_json_value(line),
-    )
+def object_lines(text: Column) -> Column:
+    """Those LF or CRLF lines of a text that, trimmed and without trailing commas, are each one JSON object."""
+    lines = F.transform(F.split(text, "\n"), strip_line)
+    return F.filter(lines, lambda line: line.startswith("{") & is_single_json_value(line))

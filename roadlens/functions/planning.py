@@ -9,6 +9,8 @@ move the work beneath a repartition that was meant to spread it over more tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +24,8 @@ def compute_once(df: DataFrame, keep: list[str], columns: dict[str, Column]) ->
     """
     packed = F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))
     return df.select(*keep, F.inline(packed))
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` evaluated once, however often `use` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)

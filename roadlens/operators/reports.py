@@ -68,13 +68,17 @@ def display_columns(df: DataFrame) -> DataFrame:
 
 
 def newest_first(df: DataFrame) -> DataFrame:
-    """Newest records first (null times last), then by plate; unsorted without a timestamp."""
+    """Newest records first (null times last), then by plate; unsorted without a timestamp.
+
+    A sort over the whole table first samples its input to divide it into ranges, and then reads it again. The rows are
+    dealt out before that, so both read the shuffled rows and nothing beneath, such as parsing, is done twice.
+    """
     if "timestamp" not in df.columns:
         return df
     order = [F.col("timestamp").desc_nulls_last()]
     if "plate_number" in df.columns:
         order.append(F.col("plate_number").asc_nulls_last())
-    return df.orderBy(*order)
+    return df.hint("rebalance").orderBy(*order)
 
 
 def filter_options(df: DataFrame, column: str) -> DataFrame:

@@ -24,11 +24,13 @@ from pyspark.sql.types import StructType
 
 from roadlens.config import SNAPSHOT_FILES
 from roadlens.functions.json_text import (
-    candidate_lines,
+    array_objects,
     is_json_object,
     is_single_json_value,
+    object_lines,
     strip_bom,
     strip_json_space,
+    strip_line,
     utf8_text,
 )
 from roadlens.functions.lenient import raw_schema, typed_fields
@@ -119,35 +121,16 @@ def json_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     text = strip_bom(utf8_text(F.col("content")))
     trimmed = strip_json_space(text)
     whole = is_single_json_value(text)
-    documents = (
-        F.when(whole & trimmed.startswith("["), _array_objects(text))
-        .when(whole, F.array(trimmed))
-        .otherwise(candidate_lines(text))
+    objects = (
+        F.when(~whole, object_lines(text))
+        .when(trimmed.startswith("["), array_objects(text))
+        .when(trimmed.startswith("{"), F.array(trimmed))
     )
-    objects = F.filter(documents, lambda d: d.startswith("{"))
     return files.select("path", *keep, F.posexplode(objects).alias("_pos", "record")).select(
         "path", *keep, (F.col("_pos") + 1).cast("int").alias("ordinal"), "record"
     )
 
 
-def _array_objects(text):
-    """Object elements of a JSON array, each as its own JSON text.
-
-    The text of an element doesn't tell an object from a string that holds `{...}`.
-    If all elements read as maps, they are objects (or null). In a mixed array, variants
-    tell the types. Variants reject a key repeated within an object; a mixed array with
-    such an object takes every element whose text is a JSON object.
-    """
-    texts = F.from_json(text, "array<string>")
-    kinds = F.transform(F.from_json(text, "array<variant>"), lambda e: F.to_json(e).startswith("{"))
-    pairs = F.arrays_zip(texts.alias("text"), kinds.alias("is_object"))
-    return (
-        F.when(F.from_json(text, "array<map<string,string>>").isNotNull(), F.filter(texts, lambda t: t.isNotNull()))
-        .when(kinds.isNotNull(), F.transform(F.filter(pairs, lambda p: p["is_object"]), lambda p: p["text"]))
-        .otherwise(F.filter(texts, is_json_object))
-    )
-
-
 def decode_records(records: DataFrame, schema: StructType, keep: list[str] | None = None) -> DataFrame:
     """Typed fields of each record by exact key, with the tolerant conversions of
     `roadlens.functions.lenient`; unknown keys are ignored, repeated records kept."""
@@ -210,12 +193,12 @@ def read_json_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     Returns (path, record). Lines end at LF or CRLF. They are trimmed and lose trailing commas as in
     `json_records`; lines that are not one JSON object are skipped. Unlike
-    `json_records` this reads one file with many tasks, so it suits JSON Lines only.
+    `json_records` this reads one file with many tasks, so it suits JSON Lines only. The reader itself
+    drops a byte-order mark at the start of a file; anywhere else it makes a line invalid.
     """
     lines = spark.read.text(paths, lineSep="\n").select(F.input_file_name().alias("path"), F.col("value"))
-    line = F.regexp_replace(F.regexp_replace(strip_bom(F.col("value")), r"(?U)^\s+|\s+$", ""), ",+$", "")
-    records = compute_once(lines, ["path"], {"record": line})
-    return records.where(F.col("record").startswith("{") & is_single_json_value(F.col("record")))
+    records = compute_once(lines, ["path"], {"record": strip_line(F.col("value"))})
+    return records.where(is_json_object(F.col("record")))
 
 
 def load_snapshot(

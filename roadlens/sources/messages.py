@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadlens.functions.json_text import is_json_object
+from roadlens.functions.json_text import is_json_object, read_json_object
 from roadlens.functions.planning import compute_once
 from roadlens.functions.lenient import raw_schema, typed_fields
 from roadlens.schemas import EVENT_COLUMNS, EVENT_SCHEMA, HUB_MESSAGE_SCHEMA, MESSAGE_KEY
@@ -25,10 +25,6 @@ def json_write_options(time_zone: str = "UTC") -> dict[str, str]:
     return {"ignoreNullFields": "false", "timestampFormat": JSON_TIME_FORMAT, "timeZone": time_zone}
 
 
-def _decoded_struct(body: Column, schema: StructType) -> Column:
-    return F.from_json(body, raw_schema(schema))
-
-
 def decode_messages(messages: DataFrame, schema: StructType = EVENT_SCHEMA, keep: list[str] | None = None) -> DataFrame:
     """One typed event per message whose body is a JSON object, keyed by partition and offset.
 
@@ -36,13 +32,8 @@ def decode_messages(messages: DataFrame, schema: StructType = EVENT_SCHEMA, keep
     to `quarantine_messages`; together the two account for every message once.
     """
     keep = MESSAGE_KEY if keep is None else keep
-    body = F.col("body")
-    parsed = compute_once(
-        messages.select(*keep, "body"),
-        keep,
-        {"_is_object": is_json_object(body), "_raw": _decoded_struct(body, schema)},
-    )
-    return parsed.where(F.col("_is_object")).select(*keep, *typed_fields(F.col("_raw"), schema))
+    parsed = compute_once(messages.select(*keep, "body"), keep, {"_raw": read_json_object(F.col("body"), raw_schema(schema))})
+    return parsed.where(F.col("_raw").isNotNull()).select(*keep, *typed_fields(F.col("_raw"), schema))
 
 
 def quarantine_messages(messages: DataFrame) -> DataFrame:

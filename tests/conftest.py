@@ -59,7 +59,7 @@ def normalize(value):
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
+        return value.replace(fold=0)  # equal times print alike, which rows are sorted by
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"

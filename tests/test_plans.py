@@ -78,7 +78,7 @@ def test_snapshot_scan_is_filtered_by_the_chosen_paths(spark, small):
 def test_messages_are_parsed_once(spark, small):
     text = plan_text(message_jobs.clean_messages(spark, small))
     assert "Exchange" not in text  # nothing is moved unless a setting asks for it
-    assert text.count("from_json(") == 4  # two tests of validity, the body, and the violations array
+    assert text.count("from_json(") == 2  # the body and its violations array
 
 
 def test_reports_decode_only_their_fields(spark, small):
@@ -140,3 +140,9 @@ def test_command_line_lists_runs_and_writes(spark, small, tmp_path, capsys):
                 spark.conf.set(key, value)
     lines = [line for p in (tmp_path / "rf").glob("*.json") for line in p.read_text().splitlines()]
     assert sorted(_json.loads(line)["rank"] for line in lines) == [1, 1, 2, 2, 3, 4, 5, 6, 7, 8, 9, 10]
+
+
+def test_sorted_reports_keep_parsed_rows(spark, small):
+    text = plan_text(container_jobs.newest_violations(spark, small))
+    exchanges = [line for line in text.splitlines() if line.startswith("Arguments: ") and "partitioning(" in line.lower()]
+    assert len(exchanges) == 2 and "rangepartitioning" in exchanges[1] and "REBALANCE" in exchanges[0]

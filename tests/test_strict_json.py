@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
+import time
 
 import pytest
 
 import brute
 from roadlens.functions.lenient import to_double, to_int
-from roadlens.sources.containers import json_records, list_container, load_snapshot
+from roadlens.sources.containers import json_records, list_container, load_snapshot, read_json_lines
 from roadlens.sources.messages import decode_messages, quarantine_messages
 
 FILES = [
@@ -21,6 +22,10 @@ FILES = [
     '{"a":1} {"b":2}',
     "[]",
     '[null,{"a":"}"}]',
+    '["{\\"a\\":1}",{"b":1,"b":2}]',
+    '["{\\"a\\":1}","{",{"b":"\\\\"},"\\\\",{},[{"c":1}]]',
+    '"{}"',
+    '{"a":1},{"b":2}]',
 ]
 
 
@@ -32,6 +37,20 @@ def test_records_of_odd_files(spark):
     assert found == [brute.file_records(t.encode()) for t in FILES]
 
 
+def test_json_lines_of_a_large_file(spark, tmp_path):
+    lines = [b'\xef\xbb\xbf{"a":1}', b'\xef\xbb\xbf{"a":2}', b' {"a":3} ,,\r', b'{"a":4}]', b"[", b'{"a":5}']
+    (tmp_path / "part.jsonl").write_bytes(b"\n".join(lines))
+    assert [json.loads(r.record) for r in read_json_lines(spark, str(tmp_path)).collect()] == [{"a": 1}, {"a": 3}, {"a": 5}]
+
+
+def test_trimming_takes_linear_time(spark):
+    body = '{"a":"' + (" " * 200_000 + "," * 200_000) * 5 + '"}'
+    files = spark.createDataFrame([("p", bytearray(f"{body},\n{body}".encode()))], "path string, content binary")
+    start = time.perf_counter()
+    assert json_records(files).count() == 2
+    assert time.perf_counter() - start < 30  # minutes, if each space were tried as the start of the end
+
+
 @pytest.mark.parametrize("body", ['{"location":"a\tb"}', "{'location':'a'}", '{"speed_kmh":NaN}', '{"lane":1} x'])
 def test_invalid_messages_are_quarantined(spark, body):
     row = (0, 1, None, body)
