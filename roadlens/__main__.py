@@ -16,11 +16,11 @@ import argparse
 import inspect
 import sys
 
-from roadlens.plans import backfill, container_jobs, ledger, message_jobs, passage_jobs, stream_jobs
+from roadlens.plans import backfill, container_jobs, ledger, message_jobs, passage_jobs, reach, route_jobs, stream_jobs
 from roadlens.session import build_session
 from roadlens.sources.sinks import write_json
 
-JOB_MODULES = (passage_jobs, message_jobs, stream_jobs, container_jobs, backfill, ledger)
+JOB_MODULES = (passage_jobs, message_jobs, stream_jobs, container_jobs, backfill, ledger, reach, route_jobs)
 
 
 def available_jobs() -> dict:
@@ -39,7 +39,7 @@ def available_jobs() -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="roadlens", description="Run a road-enforcement job over a folder of tables.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
-    parser.add_argument("data_dir", nargs="?", help="folder holding passages, hub_messages and container_files")
+    parser.add_argument("data_dir", nargs="?", help="folder holding passages, hub_messages, container_files and route_reads")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--out", help="write the whole result to this folder")

@@ -13,6 +13,11 @@ def _without_space(text: Column) -> Column:
     return F.regexp_replace(text, r"(?U)\s+", "")
 
 
+def plain_plate(plate: Column) -> Column:
+    """A plate without white space and letter case, with Arabic-Indic digits as 0-9."""
+    return F.translate(F.upper(_without_space(plate)), _ARABIC_DIGITS, "0123456789")
+
+
 def _runs(df: DataFrame, keys: list[str], start: str, end: str, gap: int) -> DataFrame:
     """Number the runs of rows per `keys`: a row more than `gap` seconds after the end of those before it starts a new one."""
     order = Window.partitionBy(*keys).orderBy(start, end)
@@ -65,9 +70,8 @@ def cloned_plates(passages: DataFrame, seconds: int = 60) -> DataFrame:
     Time is cut into slots of `seconds`: the later sighting is in the slot of the earlier one or
     in the next. So the join is on plate and slot, and a plate read all day is spread over its slots.
     """
-    plate = F.translate(F.upper(_without_space(F.col("plate_number"))), _ARABIC_DIGITS, "0123456789")
     sightings = (
-        passages.select(plate.alias("plate"), F.col("timestamp").alias("time"), "location")
+        passages.select(plain_plate(F.col("plate_number")).alias("plate"), F.col("timestamp").alias("time"), "location")
         .where((F.col("plate") != "") & F.col("time").isNotNull() & (_without_space(F.col("location")) != ""))
         .distinct()
         .withColumn("site", F.lower(_without_space(F.col("location"))))

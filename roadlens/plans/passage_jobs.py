@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlens.operators import incidents, reports, rules
 from roadlens.operators.cleaning import clean_records, violation_records
 from roadlens.operators.forecast import hourly_forecast
-from roadlens.operators.summary import daily_report, traffic_summary
+from roadlens.operators.summary import daily_report, traffic_summary, with_traffic_before
 from roadlens.schemas import PASSAGE_COLUMNS
 from roadlens.session import run_dir
 from roadlens.sources.tables import read_passages, spread
@@ -119,6 +119,13 @@ def location_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_report(clean_passages(spark, data_dir))
 
 
+def tickets_in_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticket with the traffic of the latest five-minute window before it."""
+    cleaned = clean_passages(spark, data_dir)
+    tickets = violation_records(cleaned).select("plate_number", "timestamp", "location", "speed_kmh", "ticket_type")
+    return with_traffic_before(tickets, traffic_summary(cleaned))
+
+
 def passage_message_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every passage and write it as one JSON message to a message folder.
 
