@@ -45,7 +45,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens, with a checksum of each piece's ids."""
-    return pack(table(spark, data_dir, "documents"), tokenizer_file()).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return pack(table(spark, data_dir, "documents"), tokenizer_file(), special_tokens=True).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids to a new store, and read every document back by its key."""
     docs = table(spark, data_dir, "documents")
-    store = write_store(docs, run_dir(spark, "token_store"), tokenizer_file())
+    store = write_store(docs, run_dir(spark, "token_store"), tokenizer_file(), special_tokens=True)
     return read_store(docs.select("doc_id"), store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

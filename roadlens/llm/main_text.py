@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,6 +37,13 @@ _NAMES = re.compile(
     r"pager|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Words that mean an aside only by themselves or among words for page parts: a share-bar is one, a share-price isn't.
+_UNSURE = re.compile("share|sharing|social|related|notices?", re.IGNORECASE)
+_PARTS = re.compile(
+    r"\d*|ads?|area|articles?|bars?|block|bottom|box|btn|buttons?|col|column|container|content|entries|fixed|floating|footer|group|header|icons?|inline|inner|items?|left|"
+    r"links?|list|main|media|menu|more|nav|network|networks|news|outer|page|pages|panel|posts?|right|row|section|sidebar|site|stories|story|tools?|top|topics|widget|wrap|wrapper",
+    re.IGNORECASE,
+)
 #: Words for the layout of what is around a sidebar, comments and the like.
 _LAYOUT = re.compile(r"(?<![^\s_-])(?:has|with|without|no)[_-]+\S+", re.IGNORECASE)
 _REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.IGNORECASE)
@@ -61,27 +69,80 @@ class _Element:
             parent.children.append(self)
 
 
-class _Page(HTMLParser):
+def _stands_aside(names: str) -> bool:
+    """Whether an element's class or id says that it holds no main text."""
+    if not _NAMES.search(names):
+        return False
+    for name in names.split():
+        words = re.split("[-_]+", name)
+        if _NAMES.search(" ".join(w for w in words if not _UNSURE.fullmatch(w))):
+            return True
+        if any(map(_UNSURE.fullmatch, words)) and all(_UNSURE.fullmatch(w) or _PARTS.fullmatch(w) for w in words):
+            return True
+    return False
+
+
+#: Comments, other declarations, and tags: a slash, the name, the attributes and the end. Each reads on from where the last
+#: one ended, and what is left open reaches to the end of the page, so no part of a page is read again and again.
+_MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![A-Za-z]))[^>]*+>?|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+|["'])*+)(>?)""", re.DOTALL
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+""")
+#: Elements whose content isn't markup, and where each ends.
+_RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in ("iframe", "noframes", "script", "style", "textarea", "title", "xmp")}
+#: Elements nested deeper than this become neighbours, as in browsers.
+_DEEPEST = 512
+
+
+class _Page:
     """Builds the elements of a page, and its text as (element, block number, characters)."""
 
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
+    def __init__(self, html: str):
         self.root = self.now = _Element("html", None, False)
         self.elements, self.texts, self.block = [self.root], [], 0
+        self.open, self.depth, self.once = Counter(), 0, set()
+        at, end = 0, len(html)
+        while m := _MARKUP.search(html, at):
+            self._text(html[at : m.start()])
+            at = m.end()
+            if not m[4]:  # no tag, or one without an end
+                continue
+            tag = m[2].lower()
+            if m[1]:
+                self._end(tag)
+                continue
+            self._start(tag, m[3])
+            if tag in ("svg", "math") and m[3].endswith("/"):
+                self._end(tag)
+            elif tag in _RAW:
+                closing = _RAW[tag].search(html, at)
+                stop = closing.start() if closing else end
+                self._text(html[at:stop])
+                at = stop
+        self._text(html[at:])
+
+    def _pop(self) -> None:
+        self.open[self.now.tag] -= 1
+        self.depth -= 1
+        self.now = self.now.parent
 
     def _close(self, tags: tuple[str, ...], within: tuple[str, ...]) -> None:
         """Close the innermost open element of these tags, unless one of `within` is open inside it."""
+        if not any(self.open[tag] for tag in tags):
+            return
         at = self.now
-        while at.parent and at.tag not in tags:
+        while at.tag not in tags:
             if at.tag in within:
                 return
             at = at.parent
-        if at.parent:
-            self.now = at.parent
+        while self.now is not at.parent:
+            self._pop()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "body") and any(e.tag == tag for e in (self.root, *self.root.children)):
-            return
+    def _start(self, tag: str, attributes: str) -> None:
+        if tag in ("html", "body"):
+            if tag == "html" or tag in self.once:
+                return
+            self.once.add(tag)
         if tag in _BLOCKS:
             self.block += 1
             self._close(("p",), ("table", "div", "section", "article", "blockquote", "li"))
@@ -92,25 +153,27 @@ class _Page(HTMLParser):
         if tag in _VOID:
             self.now.tags += 1
             return
-        given = dict(attrs)
-        names = _LAYOUT.sub(" ", f"{given.get('class') or ''} {given.get('id') or ''}")
+        given = {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in reversed(list(_ATTRIBUTE.finditer(attributes)))}
+        names = _LAYOUT.sub(" ", f"{given.get('class', '')} {given.get('id', '')}")
         header = tag == "header" and self.now.article is None  # a page's header, but not an article's
+        if self.depth == _DEEPEST:
+            self._pop()
         self.now = _Element(tag, self.now, self.now.out or tag in _NO_TEXT or "hidden" in given)
-        self.now.named, self.now.replies = bool(_NAMES.search(names)), bool(_REPLIES.search(names))
-        self.now.aside = tag in _ASIDE or header or (given.get("role") or "").lower() in _ROLES or self.now.named and tag not in ("html", "body", "article", "main")
+        self.open[tag] += 1
+        self.depth += 1
+        self.now.named, self.now.replies = _stands_aside(names), bool(_REPLIES.search(names))
+        self.now.aside = tag in _ASIDE or header or given.get("role", "").lower() in _ROLES or self.now.named and tag not in ("html", "body", "article", "main")
         self.elements.append(self.now)
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # as browsers do: the slash means nothing
-
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.block += 1
         if tag not in ("html", "body"):
             self._close((tag,), ("table",) if tag in ("p", "li", "b", "i", "a", "span") else ())
 
-    def handle_data(self, data: str) -> None:
-        if not self.now.out:
+    def _text(self, data: str) -> None:
+        if data and not self.now.out:
+            data = unescape(data)
             self.texts.append((self.now, self.block, data))
             self.now.own += 0 if data.isspace() else len(data)
 
@@ -197,9 +260,7 @@ def main_text(html: str | None) -> str:
     """The main text of one page: its blocks in page order, joined by empty lines."""
     if not html:
         return ""
-    page = _Page()
-    page.feed(html)
-    page.close()
+    page = _Page(html)
     _leave_out(page.elements)
     _measure(page.elements)
     _choose(page.elements)

@@ -104,6 +104,7 @@ def take_mixture(docs: DataFrame, **settings) -> DataFrame:
 
     Rows without a doc_id have no decision of their own and stay once.
     """
-    decided = mix(docs, **settings).where("doc_id IS NOT NULL").select(F.col("doc_id").alias("of"), "copies").dropDuplicates(["of"])
+    decided = mix(docs, **settings).where("doc_id IS NOT NULL").select("doc_id", "copies").dropDuplicates(["doc_id"])
+    rows = docs.select(F.struct("*").alias("row"))  # its columns can have any names
     times = F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))
-    return docs.join(decided, F.col("doc_id") == F.col("of"), "left").withColumn("of", F.explode(times)).select(*(docs[c] for c in docs.columns))
+    return rows.join(decided, F.col("row.doc_id") == F.col("doc_id"), "left").select("row", F.explode(times)).select("row.*")

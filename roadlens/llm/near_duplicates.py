@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from roadlens.llm import hashing
 from roadlens.llm.components import connected_components
@@ -187,11 +188,13 @@ def _compare_tiles(percent: int):
 def one_row_each(rows: DataFrame, content: str, scratch: Scratch) -> DataFrame:
     """One row of each doc_id: that with the longest content, or else the last by all columns in their order.
 
-    Rows without a doc_id all stay. Only rows whose doc_id repeats are shuffled.
+    Rows without a doc_id all stay. Only rows whose doc_id repeats are shuffled. Columns without an order, such as maps,
+    compare by their JSON text.
     """
     repeated = scratch.save(rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"))
-    last = F.max(F.struct(F.length(content).alias("length"), F.struct(*rows.columns).alias("row")))
-    once = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(last.alias("last")).select("last.row.*")
+    ordered = (rows[f.name] if isinstance(f.dataType, AtomicType) else F.to_json(F.struct(rows[f.name])) for f in rows.schema)
+    last = F.max_by(F.struct("*"), F.struct(F.length(content), *ordered))
+    once = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(last.alias("last")).select("last.*")
     return rows.join(repeated, "doc_id", "left_anti").select(*rows.columns).union(once)
 
 

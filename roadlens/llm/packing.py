@@ -49,11 +49,11 @@ class Packer:
         return sequence, self.capacity - gap
 
 
-def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 2, special_tokens: bool = False) -> DataFrame:
     """Encode documents and pack them into sequences of at most `capacity` tokens.
 
     docs has doc_id and text; other columns are not read. Every text is encoded whole and followed by
-    end_id. A longer document is cut into pieces of `capacity` tokens, of which the first may be shorter.
+    end_id; for special_tokens see `Encoder`. A longer document is cut into pieces of `capacity` tokens, of which the first may be shorter.
     Returns per piece: doc_id, piece (from 0), start (the document's tokens before it), length, ids
     (little-endian 32-bit numbers), sequence_id, and offset in that sequence, without gaps.
 
@@ -71,7 +71,7 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int
         return pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer_file).encode, np.array([end_id], dtype="<u4").tobytes()
+        encode, end = encoder(tokenizer_file, special_tokens).encode, np.array([end_id], dtype="<u4").tobytes()
         packer = Packer(capacity, TaskContext.get().partitionId() << 40)
         rows, payloads, held = [], [], 0
         for batch in batches:

@@ -142,9 +142,12 @@ def personal_data(text: str | None) -> list[tuple[int, int, int, bool]]:
     spans = [(*span, False) for span in found]
     plain = PlainText(text)
     if plain.changed:
+        covered = bytearray(len(text))
+        for start, _, end in found:
+            covered[start:end] = b"\1" * (end - start)
         for start, kind, end in known_forms(plain.text):
             start, end = plain.source(start, end)
-            if not any(start < e and s < end for s, _, e in found):
+            if not any(covered[start:end]):
                 spans.append((start, kind, end, True))
     return sorted(spans)
 

@@ -137,8 +137,10 @@ def train(features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, passes:
     return model
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, most_documents: int = 3000) -> Model:
-    """Learn from at most `most_documents` labelled documents, chosen by a hash of their ids.
+def fit_quality(docs: DataFrame, labels: DataFrame, most_documents: int = 3000, most_lines: int = 1000) -> Model:
+    """Learn from at most `most_documents` labelled documents, chosen by a hash of their ids, and the first `most_lines` lines of each.
+
+    Both bound what is learned from; a score always counts the whole text. Of rows that repeat a doc_id the last by text counts.
 
     docs has doc_id and text, labels has doc_id and quality (1 good, 0 bad; others are ignored). Without labels
     of documents the model gives every text 0.5.
@@ -150,10 +152,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_documents: int = 3000)
             offsets, data = utf8_parts(batch.column(1))
             for first, last in row_blocks(offsets):
                 lines = read_lines(data, offsets[first : last + 1])
-                rows = [x.tobytes() for x in np.split(with_neighbours(lines), lines.bounds[1:-1])]
+                rows = [x[:most_lines].tobytes() for x in np.split(with_neighbours(lines), lines.bounds[1:-1])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(rows, pa.binary())], names=["quality", "lines"])
 
-    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("quality").cast("int").alias("quality"), "text").mapInArrow(run, "quality int, lines binary").collect()
+    taught = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", F.col("quality").cast("int").alias("quality")).agg(F.max("text").alias("text"))
+    found = taught.select("quality", "text").mapInArrow(run, "quality int, lines binary").collect()
     width = 3 * FEATURES + 1
     if not found:
         return Model(np.zeros(width), np.zeros((2, 2)), np.zeros(width), np.ones(width))

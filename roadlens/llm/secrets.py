@@ -6,11 +6,14 @@ All of it is column expressions. Positions count code points from 0; ends are ex
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.functions.planning import bind
+
 
 @dataclass(frozen=True)
 class Form:
@@ -67,22 +70,34 @@ _FOUND = "array<struct<start:bigint,end:bigint,text:string,value:string>>"
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
+def running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """The running totals of an array by an associative function, such as a sum or a greatest value.
+
+    Each pass combines every total with the one as many places before it as it spans, so there are log2(n) passes.
+    """
+    spans = F.filter(F.array(*(F.lit(1 << k) for k in range(31))), lambda span: span < F.size(values))
+    return F.aggregate(spans, values, lambda done, span: F.transform(done, lambda x, i: F.when(i >= span, add(F.get(done, i - span), x)).otherwise(x)))
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """All leftmost matches that don't overlap: start, end, text, and the value of one group."""
-    steps = F.arrays_zip(
-        F.split(text, pattern, -1).alias("gap"),
+    found = F.arrays_zip(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("text"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
+        F.split(text, pattern, -1).alias("gap"),
     )
+    sizes = F.transform(found, lambda m: (F.length(m["gap"]) + F.coalesce(F.length(m["text"]), F.lit(0))).cast("long"))
+    placed = bind(F.struct(found.alias("found"), sizes.alias("sizes")), _place)
+    return F.when(text.rlike(pattern), placed).otherwise(F.array()).cast(_FOUND)
 
-    def add(done: Column, step: Column) -> Column:
-        start = done["at"] + F.length(step["gap"])
-        end = start + F.coalesce(F.length(step["text"]), F.lit(0))
-        found = F.struct(start.alias("start"), end.alias("end"), step["text"].alias("text"), step["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(step["text"].isNull(), done["found"]).otherwise(F.concat(done["found"], F.array(found))).alias("found"))
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_FOUND).alias("found"))
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, add, lambda done: done["found"])).otherwise(F.array().cast(_FOUND))
+def _place(parts: Column) -> Column:
+    """The matches among found (gap before it, text and value; the last one is only a gap), placed by their ends."""
+    ends = F.arrays_zip(parts["found"].alias("m"), running(parts["sizes"], lambda a, b: a + b).alias("end"))
+    return F.transform(
+        F.filter(ends, lambda x: x["m"]["text"].isNotNull()),
+        lambda x: F.struct((x["end"] - F.length(x["m"]["text"])).alias("start"), x["end"].alias("end"), x["m"]["text"].alias("text"), x["m"]["value"].alias("value")),
+    )
 
 
 def known_spans(text: Column, form: Form) -> Column:
@@ -123,14 +138,11 @@ def _random_part(codes: Column, kind: RandomText) -> Column:
 
 def _between_ordinary(run: Column) -> Column:
     """The parts of a run (start, text) that ORDINARY leaves."""
-    steps = F.arrays_zip(F.split(run["text"], ORDINARY, -1).alias("gap"), F.regexp_extract_all(run["text"], F.lit(ORDINARY), F.lit(0)).alias("cut"))
-
-    def add(done: Column, step: Column) -> Column:
-        part = F.struct(done["at"].alias("start"), step["gap"].alias("text"))
-        return F.struct((done["at"] + F.length(step["gap"]) + F.coalesce(F.length(step["cut"]), F.lit(0))).alias("at"), F.concat(done["parts"], F.array(part)).alias("parts"))
-
-    start = F.struct(run["start"].alias("at"), F.array().cast("array<struct<start:bigint,text:string>>").alias("parts"))
-    return F.aggregate(steps, start, add, lambda done: done["parts"])
+    gaps = F.split(run["text"], ORDINARY, -1)
+    cuts = F.concat(F.regexp_extract_all(run["text"], F.lit(ORDINARY), F.lit(0)), F.array(F.lit("")))
+    sizes = F.zip_with(gaps, cuts, lambda gap, cut: (F.length(gap) + F.length(cut)).cast("long"))
+    ends = F.arrays_zip(gaps.alias("gap"), cuts.alias("cut"), running(sizes, lambda a, b: a + b).alias("end"))
+    return F.transform(ends, lambda x: F.struct((run["start"] + x["end"] - F.length(x["cut"]) - F.length(x["gap"])).alias("start"), x["gap"].alias("text")))
 
 
 def random_spans(text: Column, kind: RandomText, allowed: str) -> Column:
@@ -148,19 +160,31 @@ def random_spans(text: Column, kind: RandomText, allowed: str) -> Column:
     return F.when(text.rlike(kind.pattern), spans).otherwise(F.array()).cast(SPANS)
 
 
-def _blank(text: Column, spans: Column) -> Column:
-    """The text with a line feed for every character of the spans, so that all places stay."""
+def _replace(text: Column, spans: Column, put: Callable[[Column, Column, Column], Column]) -> Column:
+    """The text with put(start, end, covered) for each span; `covered` is where the spans before it end.
 
-    def add(done: Column, s: Column) -> Column:
-        start = F.greatest(done["at"], s["start"])
-        kept = F.substring(text, (done["at"] + 1).cast("int"), (start - done["at"]).cast("int"))
-        end = F.greatest(start, s["end"])
-        return F.struct(end.alias("at"), F.concat(done["text"], kept, F.repeat(F.lit("\n"), (end - start).cast("int"))).alias("text"))
-
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
+    Pieces are cut from an encoding of four bytes a character, where a place is found at once.
+    """
     by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
-    blanked = F.aggregate(by_start, start, add, lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
-    return F.when(F.size(spans) > 0, blanked).otherwise(text)
+
+    def between(code: Column, start: Column, end: Column) -> Column:
+        return F.decode(F.substring(code, (4 * start + 1).cast("int"), (4 * F.greatest(end - start, F.lit(0))).cast("int")), "UTF-32")
+
+    def joined(x: Column) -> Column:
+        ends = running(F.transform(x["spans"], lambda s: s["end"]), F.greatest)
+        pieces = F.transform(
+            F.arrays_zip(x["spans"].alias("s"), F.concat(F.array(F.lit(0).cast("long")), F.slice(ends, 1, F.size(ends) - 1)).alias("covered")),
+            lambda p: F.concat(between(x["code"], p["covered"], p["s"]["start"]), put(p["s"]["start"], p["s"]["end"], p["covered"])),
+        )
+        return F.concat(F.array_join(pieces, ""), between(x["code"], F.array_max(ends), (F.length(x["code"]) / 4).cast("long")))
+
+    parts = F.struct(by_start.alias("spans"), F.encode(text, "UTF-32").alias("code"))
+    return F.when(F.size(spans) > 0, bind(parts, joined)).otherwise(text)
+
+
+def _blank(text: Column, spans: Column) -> Column:
+    """The text with a line feed for every character of the spans, so that all places stay."""
+    return _replace(text, spans, lambda start, end, covered: F.repeat(F.lit("\n"), F.greatest(end - F.greatest(start, covered), F.lit(0)).cast("int")))
 
 
 def find_secrets(docs: DataFrame, forms: tuple[Form, ...] = FORMS, random: tuple[RandomText, ...] = RANDOM, allowed: str = ALLOWED) -> DataFrame:
@@ -183,13 +207,6 @@ def find_secrets(docs: DataFrame, forms: tuple[Form, ...] = FORMS, random: tuple
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """Replace every secret found in `text`, with overlapping spans as one; other texts and columns stay as they are."""
-    found = find_secrets(docs)
-
-    def cut(done: Column, s: Column) -> Column:
-        apart = s["start"] >= done["at"]
-        kept = F.substring(F.col("text"), (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int"))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(apart, F.concat(done["text"], kept, F.lit(mask))).otherwise(done["text"]).alias("text"))
-
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text"))
-    masked = F.aggregate("secrets", start, cut, lambda done: F.concat(done["text"], F.substring(F.col("text"), (done["at"] + 1).cast("int"), F.length("text"))))
-    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text"))).select(*docs.columns)
+    found = find_secrets(docs.select(F.struct("*").alias("row"), "text"))
+    masked = _replace(F.col("text"), F.col("secrets"), lambda start, end, covered: F.when(start >= covered, mask).otherwise(""))
+    return found.select(F.col("row").withField("text", masked).alias("row")).select("row.*")

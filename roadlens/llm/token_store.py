@@ -14,6 +14,7 @@ the number of set bits before that one. Keys themselves are not stored: the fing
 from __future__ import annotations
 
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,12 +39,17 @@ def _fingerprints(keys: np.ndarray) -> np.ndarray:
     return (_level_hash(keys, 1000) >> np.uint64(32)).astype(np.uint32)
 
 
-@dataclass
 class PerfectHash:
-    """Numbers n distinct 64-bit keys from 0 to n - 1."""
+    """Numbers n distinct 64-bit keys from 0 to n - 1.
 
-    sizes: np.ndarray
-    bits: np.ndarray
+    Bits are kept in words of 64, with the number of set bits before each word. So a key's number takes one look at a
+    word for each level, however many keys there are.
+    """
+
+    def __init__(self, sizes: np.ndarray, words: np.ndarray):
+        self.sizes, self.words = sizes, words
+        counts = np.bitwise_count(words).astype(np.int64)
+        self._before = counts.cumsum() - counts
 
     @staticmethod
     def build(keys: np.ndarray) -> PerfectHash:
@@ -55,16 +61,18 @@ class PerfectHash:
             sizes.append(size)
             levels.append(alone)
             keys = keys[~alone[at]]
-        return PerfectHash(np.array(sizes, dtype=np.int64), np.concatenate(levels) if levels else np.zeros(0, dtype=bool))
+        bits = np.concatenate([*levels, np.zeros(-sum(sizes) % 64, dtype=bool)])
+        return PerfectHash(np.array(sizes, dtype=np.int64), np.packbits(bits, bitorder="little").view("<u8"))
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """Each key's number; -1, or that of another key, for a key not among those built with."""
-        before, out, base = np.concatenate([[0], np.cumsum(self.bits)]), np.full(len(keys), -1, dtype=np.int64), 0
+        out, base = np.full(len(keys), -1, dtype=np.int64), 0
         for level, size in enumerate(self.sizes):
             open_ = np.flatnonzero(out < 0)
             at = base + (_level_hash(keys[open_], level) % np.uint64(size)).astype(np.int64)
-            hit = self.bits[at]
-            out[open_[hit]] = before[at[hit]]
+            word, bit = self.words[at >> 6], np.uint64(1) << (at & 63).astype(np.uint64)
+            hit = (word & bit) > 0
+            out[open_[hit]] = (self._before[at >> 6] + np.bitwise_count(word & (bit - np.uint64(1))))[hit]
             base += int(size)
         return out
 
@@ -80,9 +88,21 @@ class Store:
     starts: tuple[int, ...]
 
 
+def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and its path there.
+
+    Spark's names for S3, `s3a://` and `s3n://`, are read as `s3://`. Local paths, `file:`, `hdfs://`, `gs://`, `abfs://` and
+    `abfss://` work as they are.
+    """
+    try:
+        return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", folder))
+    except pa.ArrowInvalid as failure:
+        raise ValueError(f"a token store can't be kept in {folder}: use a folder in S3, HDFS, Google Cloud Storage, Azure (abfss) or a shared file system") from failure
+
+
 def _put(folder: str, name: str, write) -> None:
     """Write a file under a name of its own and then rename it, so that a repeated task replaces it whole."""
-    files, path = fs.FileSystem.from_uri(folder)
+    files, path = open_folder(folder)
     files.create_dir(path, recursive=True)
     part = f"{path}/.{name}.{uuid.uuid4().hex}"
     with files.open_output_stream(part) as out:
@@ -90,19 +110,21 @@ def _put(folder: str, name: str, write) -> None:
     files.move(part, f"{path}/{name}")
 
 
-def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 2) -> Store:
+def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 2, special_tokens: bool = False) -> Store:
     """Encode documents and write them to a new store in ascending order of doc_id.
 
     docs has doc_id (long) and text; other columns are not read. Every text is encoded whole and followed
     by end_id; a null or empty text is that id alone. Rows without a doc_id have no key and are left out. Rows
     that repeat a doc_id are stored one after another, and the key gives them all. An empty table gives a
-    store without shards. folder is a path or URI that every executor can write to.
+    store without shards. folder is a path or URI that every executor can write to; see `open_folder`. For
+    special_tokens see `Encoder`.
     """
-    id_type = "<u2" if encoder(tokenizer_file).vocabulary <= 1 << 16 else "<u4"
+    open_folder(folder)  # fails here rather than in every task
+    id_type = "<u2" if encoder(tokenizer_file, special_tokens).vocabulary <= 1 << 16 else "<u4"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, keys, sizes = TaskContext.get().partitionId(), [], []
-        encode, end = encoder(tokenizer_file).encode, np.array([end_id], dtype=id_type).tobytes()
+        encode, end = encoder(tokenizer_file, special_tokens).encode, np.array([end_id], dtype=id_type).tobytes()
 
         def write(out) -> None:
             for batch in batches:
@@ -123,7 +145,7 @@ def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int =
             columns[name] = np.empty_like(values)
             columns[name][slots] = values
         packed = io.BytesIO()
-        np.savez(packed, sizes=index.sizes, bits=np.packbits(index.bits), **columns)
+        np.savez(packed, sizes=index.sizes, words=index.words, **columns)
         _put(folder, f"{shard}.npz", lambda out: out.write(packed.getvalue()))
         yield pa.RecordBatch.from_pydict({"shard": [shard], "first_key": [int(distinct[0])], "tokens": [int(lengths.sum())]})
 
@@ -136,11 +158,10 @@ def write_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int =
 
 @lru_cache(maxsize=2)
 def _index(folder: str, shard: int) -> tuple[PerfectHash, np.ndarray, np.ndarray, np.ndarray]:
-    files, path = fs.FileSystem.from_uri(folder)
+    files, path = open_folder(folder)
     with files.open_input_file(f"{path}/{shard}.npz") as file:
         found = np.load(io.BytesIO(file.read()))
-    bits = np.unpackbits(found["bits"], count=int(found["sizes"].sum())).astype(bool)
-    return PerfectHash(found["sizes"], bits), found["prints"], found["starts"], found["lengths"]
+    return PerfectHash(found["sizes"], found["words"]), found["prints"], found["starts"], found["lengths"]
 
 
 def read_store(keys: DataFrame, store: Store) -> DataFrame:
@@ -156,7 +177,7 @@ def read_store(keys: DataFrame, store: Store) -> DataFrame:
     width = int(store.id_type[-1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = fs.FileSystem.from_uri(store.folder)
+        files, path = open_folder(store.folder)
         for batch in batches:
             wanted = batch.column(0).to_numpy()
             shard_of = np.searchsorted(np.array(store.first_keys), wanted, side="right") - 1

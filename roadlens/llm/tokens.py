@@ -26,19 +26,31 @@ class Encoder:
     another. The words of a block of texts are numbered by their distinct values; words met before are
     looked up, and all new ones are encoded in a few calls and told apart by their leading spaces. The
     table of known words is emptied when it holds `most_words`. A text with a run of white space that a
-    split at spaces would break is encoded as it is. Strings of special tokens read as ordinary text.
+    split at spaces would break is encoded as it is.
+
+    With `special_tokens`, strings such as `<|endoftext|>` in a text become those tokens, as they do in a plain call of
+    the tokenizer. Without it they read as ordinary text, so that no text can end a document.
     """
 
-    def __init__(self, tokenizer_file: str, most_words: int = 1_200_000):
+    def __init__(self, tokenizer_file: str, special_tokens: bool = False, most_words: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
+        added = self._tokenizer.get_added_tokens_decoder().values() if special_tokens else ()
+        self._special = re.compile("|".join(re.escape(token.content) for token in added) or r"(?!)")
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._spaced = np.zeros(self.vocabulary, dtype=bool)
         self._spaced[[i for token, i in self._tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
         self._known: dict[str, bytes] = {}
         self._most = most_words
 
+    def _whole(self, text: str) -> bytes:
+        """The ids of a text encoded in one call, where special tokens count if they were asked for."""
+        self._tokenizer.encode_special_tokens = not self._special.search(text)
+        [ids] = self._plain([text])
+        self._tokenizer.encode_special_tokens = True
+        return ids
+
     def _plain(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, dtype="<u4").tobytes() for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -61,7 +73,7 @@ class Encoder:
             yield from self._block(texts.slice(first, last - first))
 
     def _block(self, texts: pa.Array) -> Iterator[bytes]:
-        whole = {r: text for r, text in enumerate(texts.to_pylist()) if _INNER_SPACE.search(text)}
+        whole = {r: self._whole(text) for r, text in enumerate(texts.to_pylist()) if _INNER_SPACE.search(text) or self._special.search(text)}
         lists = pc.split_pattern(texts, " ")
         rows = np.asarray(lists.offsets) - lists.offsets[0].as_py()
         numbered = lists.flatten().dictionary_encode()
@@ -73,11 +85,11 @@ class Encoder:
         sizes = np.array([len(x) for x in ids], dtype=np.int64) // 4
         flat, begin = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(sizes) - sizes
 
-        heads = self._plain([whole.get(r) or words[number[at]] for r, at in enumerate(rows[:-1])])
+        heads = self._plain(["" if r in whole else words[number[at]] for r, at in enumerate(rows[:-1])])
         for r, head in enumerate(heads):
             own = number[rows[r] + 1 : rows[r + 1]]  # a text's first word has no space before it
             if r in whole or not len(own):
-                yield head
+                yield whole.get(r, head)
                 continue
             ends = np.cumsum(sizes[own])
             shift = np.repeat(begin[own] - ends + sizes[own], sizes[own])
@@ -85,6 +97,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(tokenizer_file: str) -> Encoder:
+def encoder(tokenizer_file: str, special_tokens: bool = False) -> Encoder:
     """The encoder of this process, kept from task to task."""
-    return Encoder(tokenizer_file)
+    return Encoder(tokenizer_file, special_tokens)

@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -13,7 +14,7 @@ from roadlens.llm.components import connected_components
 from roadlens.llm.mixing import mix, take_mixture
 from roadlens.llm.packing import pack
 from roadlens.llm.scratch import Scratch
-from roadlens.llm.token_store import PerfectHash, read_store, write_store
+from roadlens.llm.token_store import PerfectHash, open_folder, read_store, write_store
 from roadlens.llm.tokens import Encoder
 from roadlens.llm.vector_duplicates import vector_duplicates
 from roadlens.llm.vector_search import nearest
@@ -23,9 +24,9 @@ TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = ["a  b", "  a", "a  ", "a \n b", "\n\n \n x", " ", "", None, "x \x1c y", "a   b\t \tc", "<|endoftext|> x", "don't  we'll\n'll", "é 中 文　x", "long words " * 900, "a"]
 
 
-def plain_ids(text):
+def plain_ids(text, special_tokens=False):
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special_tokens
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -36,6 +37,15 @@ def test_encoder_equals_the_tokenizer():
             assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(pa.array(TEXTS))] == [plain_ids(t) for t in TEXTS]
 
 
+def test_special_tokens_on_request():
+    texts = [*TEXTS, "a<|endoftext|>b c", " <|endoftext|>  <|endoftext|> \n", "<|endoftext", "x <|endoftext|>"]
+    encoder = Encoder(TOKENIZER, special_tokens=True)
+    for _ in range(2):
+        found = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(pa.array(texts))]
+        assert found == [plain_ids(t, special_tokens=True) for t in texts]
+    assert sum(50256 in ids for ids in found) == 4
+
+
 def documents(spark, texts=TEXTS):
     return spark.createDataFrame([(i * 3, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, length string")
 
@@ -58,11 +68,26 @@ def test_packing_round_trip(spark):
 def test_perfect_hash():
     keys = np.random.default_rng(1).integers(-(2**62), 2**62, 5000)
     assert sorted(PerfectHash.build(keys).slots(keys)) == list(range(5000))
+    assert PerfectHash.build(keys[:0]).slots(keys[:2]).tolist() == [-1, -1]
+
+
+def test_packing_is_close_to_the_least_number_of_sequences(spark):
+    rng = np.random.default_rng(6)
+    texts = ["a " * int(n) for n in rng.integers(1, 60, 3000)]
+    rows = pack(documents(spark, texts).coalesce(1), TOKENIZER, capacity=64).collect()
+    least = -(-sum(r.length for r in rows) // 64)
+    assert len({r.sequence_id for r in rows}) <= 1.02 * least
+
+
+def test_store_folders():
+    assert open_folder("s3a://bucket/a?region=eu-west-1")[1] == "bucket/a" and open_folder("file:///tmp/a")[1] == "/tmp/a"
+    with pytest.raises(ValueError, match="dbfs:/a"):
+        open_folder("dbfs:/a")
 
 
 def test_token_store_round_trip(spark):
     docs = documents(spark)
-    store = write_store(docs.union(docs.limit(0)), run_dir(spark, "tests"), TOKENIZER)
+    store = write_store(docs, run_dir(spark, "tests"), TOKENIZER)
     found = {r.doc_id: r for r in read_store(spark.range(-5, 60).withColumnRenamed("id", "doc_id"), store).collect()}
     assert sorted(found) == [3 * i for i in range(len(TEXTS))]
     start = 0
@@ -73,6 +98,13 @@ def test_token_store_round_trip(spark):
     assert read_store(docs, write_store(documents(spark, []), run_dir(spark, "tests"), TOKENIZER)).collect() == []
 
 
+def test_repeated_keys_give_all_their_rows(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "b c"), (2, "b c"), (None, "x"), (3, "d")], "doc_id long, text string")
+    found = {r.doc_id: r for r in read_store(docs.dropDuplicates(), write_store(docs, run_dir(spark, "tests"), TOKENIZER)).collect()}
+    assert sorted(found) == [1, 2, 3] and np.frombuffer(found[2].ids, "<u4").tolist() == 2 * [*plain_ids("b c"), 2]
+    assert (found[2].start, found[3].start) == (2, 8)
+
+
 def test_mixing(spark):
     rows = [(i, "w " * (i % 7), None if i % 10 == 0 else "hot" if i % 3 else f"s{i % 5}") for i in range(3000)]
     docs = spark.createDataFrame([*rows, (9000, None, "empty")], "doc_id long, text string, source string").withColumn("size", F.lit("clash"))
