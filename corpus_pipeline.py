@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, data_dir) and returns the documents for the next one, with their columns; the last
 returns packed pieces. Between stages the documents are written as Parquet and read again.
+
+Documents can have any further columns; all stages but the last keep them. An empty table stays empty. Null and empty texts
+count as texts without words.
 """
 
 from __future__ import annotations
@@ -19,13 +22,16 @@ from roadlens.llm.secrets import mask_secrets
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of low quality, as learned from the table `labels`."""
+    """Drop documents of low quality, as learned from the table `labels`. Equal texts are kept or dropped alike."""
     model = fit_quality(docs, table(spark, data_dir, "labels"))
     return docs.where(quality_score(F.col("text"), model) >= GOOD)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of near-duplicate documents keep the one with the smallest doc_id, and of rows that repeat a doc_id the longest text."""
+    """Of near-duplicate documents keep the one with the smallest doc_id, and of rows that repeat a doc_id the longest text.
+
+    Documents without words duplicate nothing, and rows without a doc_id all stay.
+    """
     scratch = Scratch(spark)
     docs = one_row_each(docs, "text", scratch)
     extra = scratch.save(near_duplicates(docs).where("NOT kept").select("doc_id"))
@@ -33,18 +39,21 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask secrets in the texts."""
+    """Mask secrets in the texts. A column n_chars is brought up to date; null texts stay null."""
     masked = mask_secrets(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take documents as often as their source's share of the mixture asks for."""
+    """Take documents as often as their source's share of the mixture asks for.
+
+    Repeated rows go together. Rows without a doc_id stay once.
+    """
     return take_mixture(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the texts and pack them into sequences of 1024 tokens."""
+    """Encode the texts and pack them into sequences of 1024 tokens. A text without words is its end token alone."""
     return pack(docs, tokenizer_file())
 
 

@@ -16,11 +16,11 @@ import argparse
 import inspect
 import sys
 
-from roadlens.plans import backfill, container_jobs, ledger, message_jobs, passage_jobs, reach, route_jobs, stream_jobs
+from roadlens.plans import backfill, container_jobs, ledger, message_jobs, passage_jobs, reach, route_jobs, stream_jobs, warehouse
 from roadlens.session import build_session
 from roadlens.sources.sinks import write_json
 
-JOB_MODULES = (passage_jobs, message_jobs, stream_jobs, container_jobs, backfill, ledger, reach, route_jobs)
+JOB_MODULES = (passage_jobs, message_jobs, stream_jobs, container_jobs, backfill, ledger, reach, route_jobs, warehouse)
 
 
 def available_jobs() -> dict:

@@ -57,16 +57,40 @@ def read_json_object(text: Column, schema: StructType) -> Column:
     return bind(marked, lambda m: F.when((F.size(m) == 2) & (F.get(m, 1)[_MARK] == _mark(text)), F.get(m, 0)))
 
 
-def array_objects(text: Column) -> Column:
-    """Those elements of a JSON array that are objects, each as its own JSON text.
+def _piece(text: Column, is_object: Column) -> Column:
+    return F.struct(text.alias("text"), is_object.alias("is_object"))
+
+
+def _array_pieces(text: Column) -> Column:
+    """Elements of a valid JSON array.
 
     Spark gives an element's text, and a string's text can look like an object. So the elements' types are read from
-    a copy of the array in which every string is empty. `text` must be a valid array.
+    a copy of the array in which every string is empty.
     """
     without_escapes = F.regexp_replace(text, r"\\.", "")
     shapes = F.from_json(F.regexp_replace(without_escapes, '"[^"]*+"', '""'), "array<string>")
-    elements = F.arrays_zip(F.from_json(text, "array<string>").alias("text"), shapes.alias("shape"))
-    return F.transform(F.filter(elements, lambda e: e["shape"].startswith("{")), lambda e: e["text"])
+    return F.zip_with(
+        F.from_json(text, "array<string>"),
+        shapes,
+        lambda element, shape: _piece(F.coalesce(element, F.lit("null")), F.coalesce(shape.startswith("{"), F.lit(False))),
+    )
+
+
+def _line_pieces(text: Column) -> Column:
+    """LF or CRLF lines, trimmed and without trailing commas, but for empty ones and lone brackets."""
+    lines = F.filter(F.transform(F.split(text, "\n"), strip_line), lambda line: ~line.isin("", "[", "]"))
+    return F.transform(lines, lambda line: _piece(line, line.startswith("{") & is_single_json_value(line)))
+
+
+def json_pieces(text: Column) -> Column:
+    """The pieces of a stored text, each with its own text and whether it is a JSON object: array<struct<text, is_object>>.
+
+    If the whole text is one JSON document, the pieces are its array's elements, or the document itself. Otherwise they are
+    its lines, so an array left open still yields its records.
+    """
+    trimmed = strip_json_space(text)
+    whole = F.when(trimmed.startswith("["), _array_pieces(text)).otherwise(F.array(_piece(trimmed, trimmed.startswith("{"))))
+    return F.when(is_single_json_value(text), whole).otherwise(_line_pieces(text))
 
 
 def strip_bom(text: Column) -> Column:
@@ -77,9 +101,3 @@ def strip_bom(text: Column) -> Column:
 def utf8_text(content: Column) -> Column:
     """Bytes as text, or null when they are not valid UTF-8."""
     return F.try_validate_utf8(content.cast("string"))
-
-
-def object_lines(text: Column) -> Column:
-    """Those LF or CRLF lines of a text that, trimmed and without trailing commas, are each one JSON object."""
-    lines = F.transform(F.split(text, "\n"), strip_line)
-    return F.filter(lines, lambda line: line.startswith("{") & is_single_json_value(line))

@@ -18,18 +18,15 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadlens.config import SNAPSHOT_FILES
 from roadlens.functions.json_text import (
-    array_objects,
     is_json_object,
-    is_single_json_value,
-    object_lines,
+    json_pieces,
     strip_bom,
-    strip_json_space,
     strip_line,
     utf8_text,
 )
@@ -107,6 +104,11 @@ def chosen_files(
     return found.where(F.col("path").isin(*ranks)).withColumn("rank", rank[F.col("path")])
 
 
+def stored_text(content: Column) -> Column:
+    """A file's text after one leading byte-order mark; null when it is not valid UTF-8."""
+    return strip_bom(utf8_text(content))
+
+
 def json_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per JSON object record of each file: (path, *keep, ordinal, record).
 
@@ -118,14 +120,7 @@ def json_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     dropped. `ordinal` numbers the kept records of a file from 1, in file order.
     """
     keep = keep or []
-    text = strip_bom(utf8_text(F.col("content")))
-    trimmed = strip_json_space(text)
-    whole = is_single_json_value(text)
-    objects = (
-        F.when(~whole, object_lines(text))
-        .when(trimmed.startswith("["), array_objects(text))
-        .when(trimmed.startswith("{"), F.array(trimmed))
-    )
+    objects = F.transform(F.filter(json_pieces(stored_text(F.col("content"))), lambda p: p["is_object"]), lambda p: p["text"])
     return files.select("path", *keep, F.posexplode(objects).alias("_pos", "record")).select(
         "path", *keep, (F.col("_pos") + 1).cast("int").alias("ordinal"), "record"
     )
