@@ -52,6 +52,8 @@ NOTICES = {
 }
 #: Words that are hashed together, and how many for templates of more than LONG words, where pairs would match too often.
 PAIR, LONG_GRAM, LONG = 2, 5, 60
+#: Templates of at most so many words in all (about 10 MB) are sent to every task; longer ones are shuffled.
+MOST_SENT = 100_000
 #: The share of a notice's grams that a span must have in order.
 LEAST_SHARE = 0.6
 
@@ -64,8 +66,8 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         yield first, last, words.hashes, words.bounds
 
 
-def template_places(spark: SparkSession, phrases: dict[str, str], notices: dict[str, tuple[str, ...]]) -> DataFrame:
-    """(gram, template, label, place, grams, size, drift, exact): every few neighbouring words of each template.
+def template_places(spark: SparkSession, phrases: dict[str, str], notices: dict[str, tuple[str, ...]]) -> tuple[DataFrame, list[int]]:
+    """(gram, template, label, place, grams, size, drift, exact): every few neighbouring words of each template; and the sizes.
 
     `drift` is how many words more or less than the template a span may have: three, and one in ten.
     """
@@ -79,7 +81,8 @@ def template_places(spark: SparkSession, phrases: dict[str, str], notices: dict[
         size = LONG_GRAM if len(words) > LONG and not exact else PAIR
         grams = rolling_hashes(words, size).view(np.int64).tolist()
         rows += [(gram, number, label, place, len(grams), size, 0 if exact else 3 + len(words) // 10, exact) for place, gram in enumerate(grams)]
-    return spark.createDataFrame(rows, "gram long, template int, label string, place int, grams int, size int, drift int, exact boolean")
+    places = spark.createDataFrame(rows, "gram long, template int, label string, place int, grams int, size int, drift int, exact boolean")
+    return F.broadcast(places) if len(rows) <= MOST_SENT else places, sorted({row[5] for row in rows})
 
 
 def word_grams(docs: DataFrame, sizes: list[int]) -> DataFrame:
@@ -150,8 +153,7 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] | None = None, notice
     The votes for a template are divided by diagonal into overlapping bands, each twice as wide as a span may drift. So
     every span lies whole in a band, and a band's votes are bounded by the template, however long and repetitive a text is.
     """
-    templates = template_places(docs.sparkSession, PHRASES if phrases is None else phrases, NOTICES if notices is None else notices)
-    sizes = sorted(r["size"] for r in templates.select("size").distinct().collect())
+    templates, sizes = template_places(docs.sparkSession, PHRASES if phrases is None else phrases, NOTICES if notices is None else notices)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     diagonal, width = F.col("at") - F.col("place"), 2 * F.col("drift")
     bands = F.when(F.col("exact"), F.array(diagonal.cast("long"))).otherwise(
@@ -159,7 +161,7 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] | None = None, notice
     )
     votes = (
         word_grams(rows, sizes)
-        .join(templates, ["gram", "size"])  # as many rows as the templates have words, so Spark sends them to all tasks if they are few
+        .join(templates, ["gram", "size"])
         .withColumn("band", F.explode(bands))
         .groupBy("doc_id", "template", "label", "exact", "grams", "size", "band")
         .agg(F.collect_set(F.struct("at", "place")).alias("votes"))
