@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.operators import routes
+from roadlens.operators.convoys import convoy_candidates, whole_convoys
+from roadlens.session import run_dir
 from roadlens.sources.tables import read_table
 
 
@@ -27,3 +29,10 @@ def travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates in the four weeks from 6 April 2026 on which an intersection's traffic changed for good."""
     return routes.traffic_breaks(_reads(spark, data_dir), dt.date(2026, 4, 6))
+
+
+def convoys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of vehicles that were seen together on at least four days."""
+    candidates, folder = convoy_candidates(_reads(spark, data_dir)), run_dir(spark, "convoys")
+    candidates.write.parquet(folder)
+    return whole_convoys(spark.read.schema(candidates.schema).parquet(folder))
