@@ -80,7 +80,8 @@ def cloned_plates(passages: DataFrame, seconds: int = 60) -> DataFrame:
     first = sightings.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1))).alias("a")
     second = sightings.alias("b")
     in_order = F.struct("a.time", "a.location") < F.struct("b.time", "b.location")
-    near = F.unix_micros("b.time") - F.unix_micros("a.time") <= seconds * _MICROS
+    # Bounds on both times tell a stream how long to keep a sighting.
+    near = (F.col("b.time") >= F.col("a.time")) & (F.col("b.time") <= F.col("a.time") + F.make_dt_interval(secs=F.lit(seconds)))
     pairs = first.join(second, (F.col("a.plate") == F.col("b.plate")) & (F.col("a.slot") == F.col("b.slot")) & in_order & near & (F.col("a.site") != F.col("b.site")))
     return pairs.select(
         "a.plate",
