@@ -9,7 +9,7 @@ and a run that failed is repaired by running it again. One run at a time may wri
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructType
 
@@ -30,15 +30,17 @@ _STORED = StructType(_RECORD.fields).add("event_date", DateType())
 _ENTRY = StructType([_RECORD[c] for c in LEDGER_COLUMNS[:-1]]).add("times_sent", LongType())
 
 
-def _append_new(records: DataFrame, path: str, schema: StructType, partitions: list[str]) -> None:
-    """Append the records whose message isn't in the table yet."""
-    spark = records.sparkSession
+def _append_new(records: DataFrame, path: str, schema: StructType, among: Column | None = None) -> None:
+    """Append the records whose message isn't in the table yet; `among` tells where in the table it could be."""
+    spark, dated = records.sparkSession, ["event_date"] if "event_date" in schema.names else []
     # An append of no rows creates the table, so that its first run can read it.
-    spark.createDataFrame([], schema).write.mode("append").partitionBy(*partitions).parquet(path)
-    stored = spark.read.schema(schema).parquet(path).select(*MESSAGE_KEY)
-    new = records.dropDuplicates(MESSAGE_KEY).join(stored, MESSAGE_KEY, "left_anti").select(*schema.names)
-    gathered = new.hint("rebalance", *map(F.col, partitions)) if partitions else new
-    gathered.write.mode("append").partitionBy(*partitions).parquet(path)
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(*dated).parquet(path)
+    stored = spark.read.schema(schema).parquet(path)
+    if among is not None:
+        stored = stored.where(among)
+    new = records.dropDuplicates(MESSAGE_KEY).join(stored.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti").select(*schema.names)
+    gathered = new.hint("rebalance", *map(F.col, dated)) if dated else new
+    gathered.write.mode("append").partitionBy(*dated).parquet(path)
 
 
 def ledger_entries(records: DataFrame) -> DataFrame:
@@ -51,18 +53,21 @@ def ledger_entries(records: DataFrame) -> DataFrame:
 def charge(records: DataFrame, folder: str) -> None:
     """Merge violation records, with their message key and enqueued_time, into the ledger in `folder`.
 
-    Records without a time or a readable plate go to the review table.
+    Records without a time or a readable plate go to the review table. The records are computed once and saved. Of the
+    ledger's history only their dates are read, as a message that is sent again reports the same time.
     """
     spark = records.sparkSession
-    records = records.select(*_RECORD.names)
     chargeable = F.col("timestamp").isNotNull() & F.coalesce(F.regexp_replace("plate_number", r"(?U)\s+", "") != "", F.lit(False))
-    dated = records.where(chargeable).withColumn("event_date", utc_date(F.col("timestamp")))
-    _append_new(records.where(~chargeable), f"{folder}/review", _RECORD, [])
-    _append_new(dated, f"{folder}/messages", _STORED, ["event_date"])
-    stored = spark.read.schema(_STORED).parquet(f"{folder}/messages")
-    touched = stored.join(dated.select("event_date").distinct(), "event_date", "left_semi")
+    incoming = run_dir(spark, "violation_ledger_incoming")
+    records.select(*_RECORD.names, F.when(chargeable, utc_date(F.col("timestamp"))).alias("event_date")).write.parquet(incoming)
+    records = spark.read.schema(_STORED).parquet(incoming)
+    day = F.unix_date("event_date")
+    touched = day.isin([row.day for row in records.where("event_date IS NOT NULL").select(day.alias("day")).distinct().collect()])
+    _append_new(records.where("event_date IS NULL"), f"{folder}/review", _RECORD)
+    _append_new(records.where("event_date IS NOT NULL"), f"{folder}/messages", _STORED, touched)
+    stored = spark.read.schema(_STORED).parquet(f"{folder}/messages").where(touched)
     (
-        ledger_entries(touched)
+        ledger_entries(stored)
         .withColumn("event_date", utc_date(F.col("timestamp")))
         .hint("rebalance", F.col("event_date"))
         .write.mode("overwrite")

@@ -27,6 +27,23 @@ def test_ledger_does_not_depend_on_runs(spark, data_dir, tmp_path):
     assert len({(r.plate_number, r.timestamp, r.location) for r in expected}) == len(expected)
 
 
+def test_ledger_reads_only_the_dates_of_new_records(spark, data_root, tmp_path):
+    records = ledger.message_violations(read_hub_messages(spark, f"{data_root}/sf0.001")).where("timestamp IS NOT NULL AND trim(plate_number) <> ''")
+    day = records.agg(F.max(F.to_date("timestamp"))).first()[0]
+    last, folder = records.where(F.to_date("timestamp") == F.lit(day)), str(tmp_path / "ledger")
+    ledger.charge(records.where(F.to_date("timestamp") < F.lit(day)), folder)
+    entries = ledger.read_ledger(spark, folder).count()
+    stored = list(tmp_path.glob("ledger/messages/event_date=*/*.parquet"))
+    assert entries and stored
+    for file in stored:
+        file.write_bytes(b"not a table")  # deliberately broken: it fails whoever reads it
+        (file.parent / f".{file.name}.crc").unlink()
+    for new in (last, last, last.limit(0)):
+        ledger.charge(new, folder)
+    passages = last.select(*ledger.PASSAGE_KEY).distinct().count()
+    assert passages and ledger.read_ledger(spark, folder).count() == entries + passages
+
+
 def test_ledger_takes_the_earliest_message(spark, data_dir):
     rows = ledger.message_violations(read_hub_messages(spark, data_dir)).where("timestamp IS NOT NULL AND trim(plate_number) <> ''").collect()
     first = {}
