@@ -17,6 +17,7 @@ from roadlens.operators.forecast import hourly_forecast
 from roadlens.operators.summary import daily_report, traffic_summary, with_traffic_before
 from roadlens.schemas import PASSAGE_COLUMNS
 from roadlens.session import run_dir
+from roadlens.sources.sinks import write_messages
 from roadlens.sources.tables import read_passages, spread
 from roadlens.streaming.producer import passage_messages
 
@@ -133,7 +134,7 @@ def passage_message_producer(spark: SparkSession, data_dir: str) -> DataFrame:
     same continuously, to a folder or a Kafka topic.
     """
     folder = run_dir(spark, "passage_messages") + "/messages"
-    passage_messages(spread(_passages(spark, data_dir))).write.text(folder)
+    write_messages(passage_messages(spread(_passages(spark, data_dir))), folder)
     return spark.read.text(folder)
 
 
