@@ -137,6 +137,13 @@ def test_passage_streams_equal_batch(spark, data_root):
     )
 
 
+def test_a_streamed_message_folder_is_smaller_than_its_messages(spark, data_root):
+    messages = stream_jobs.passage_message_stream(spark, f"{data_root}/sf0.001")
+    size = messages.select(F.sum(F.octet_length("value"))).first()[0]
+    stored = messages.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0]
+    assert stored < size / 8
+
+
 def test_backfill_rerun_replaces_rows(spark, data_root):
     from roadlens.plans import backfill
 
