@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 _ARABIC_DIGITS = "٠١٢٣٤٥٦٧٨٩"
 _MICROS = 1_000_000
@@ -58,7 +63,96 @@ def accident_log(passages: DataFrame, gap: int = 900) -> DataFrame:
     )
 
 
-def cloned_plates(passages: DataFrame, seconds: int = 60) -> DataFrame:
+def near_sightings(sightings: pd.DataFrame, micros: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the earlier and the later one of each two sightings of one plate at most `micros` apart.
+
+    Rows are in order of plate and time, so once a later row is too far from one, all after it are.
+    """
+    plates, times = pd.factorize(sightings["plate"])[0], sightings["micros"].to_numpy()
+    order = np.lexsort((times, plates))
+    plates, times = plates[order], times[order]
+    first, found = np.arange(len(order)), [(order[:0], order[:0])]
+    for step in range(1, len(order)):
+        first = first[first + step < len(order)]
+        second = first + step
+        near = (plates[first] == plates[second]) & (times[second] - times[first] <= micros)
+        first = first[near]
+        if not len(first):
+            break
+        found.append((order[first], order[second[near]]))
+    earlier, later = zip(*found)
+    return np.concatenate(earlier), np.concatenate(later)
+
+
+def _pairs_as_they_come(passages: DataFrame, seconds: int, delay_seconds: float, slot_seconds: int = 6 * 3600, parts: int = 16) -> DataFrame:
+    """`cloned_plates` of a stream: each pair once, as soon as both sightings have come.
+
+    Sightings are grouped by time slot and by a part of the plates. Those at the end of a slot also go to the next one,
+    where only later ones are paired with them. Of a group's sightings only those that the watermark will leave open are
+    kept: the last few seconds of a slot, however long the backlog that is read at once. Calling Python costs more than
+    a group of some thousand rows, so slots are hours long.
+    """
+    near, delay, length = seconds * _MICROS, round(delay_seconds * _MICROS), max(slot_seconds, seconds)
+    slot = F.floor(F.unix_seconds("time") / length)
+    last_slot = F.floor((F.unix_seconds("time") + seconds) / length)
+    sightings = (
+        passages.select(plain_plate(F.col("plate_number")).alias("plate"), F.col("timestamp").alias("time"), "location")
+        .where((F.col("plate") != "") & F.col("time").isNotNull() & F.col("location").rlike(r"(?U)\S"))
+        .select("*", F.unix_micros("time").alias("micros"), F.pmod(F.xxhash64("plate"), F.lit(parts)).alias("part"), F.explode(F.sequence(slot, last_slot)).alias("slot"))
+    )
+    columns = ["plate", "micros", "location"]
+
+    def pair(key: tuple[int, int], chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        watermark = 1000 * state.getCurrentWatermarkMs()
+        known = pd.DataFrame(dict(zip(columns, state.get))) if state.exists else pd.DataFrame(columns=columns)
+        come = pd.concat([chunk[columns] for chunk in chunks])
+        # A late copy of a sighting that is no longer kept would be paired, and sent, again.
+        come = come[come["micros"] >= watermark]
+        rows = pd.concat([known, come]) if len(known) else come
+        new = np.arange(len(rows)) >= len(known)
+        once = ~rows.duplicated().to_numpy()
+        rows, new = rows[once].astype({"micros": "int64"}), new[once]
+
+        a, b = near_sightings(rows, near)
+        wanted = (new[a] | new[b]) & (rows["micros"].to_numpy()[b] // (length * _MICROS) == key[0])
+        first, second = rows.iloc[a[wanted]], rows.iloc[b[wanted]]
+        times = [pd.to_datetime(side["micros"].to_numpy(), unit="us", utc=True) for side in (first, second)]
+        if len(first):
+            yield pd.DataFrame({"plate": first["plate"].to_numpy(), "first_time": times[0], "first_location": first["location"].to_numpy(), "second_time": times[1], "second_location": second["location"].to_numpy()})
+
+        kept = rows[rows["micros"] >= max(rows["micros"].max() - delay, watermark) - near] if len(rows) else rows
+        if len(kept):
+            state.update(tuple(kept[column].tolist() for column in columns))
+            state.setTimeoutTimestamp(max(int(kept["micros"].max() + near), watermark) // 1000 + 1)
+        elif state.exists:
+            state.remove()
+
+    pairs = sightings.groupBy("slot", "part").applyInPandasWithState(
+        pair,
+        "plate string, first_time timestamp, first_location string, second_time timestamp, second_location string",
+        "plate array<string>, micros array<bigint>, location array<string>",
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    # At equal times the location that sorts first comes first.
+    swapped = (F.col("first_time") == F.col("second_time")) & (F.col("first_location") > F.col("second_location"))
+    return pairs.where(_site("first_location") != _site("second_location")).select(
+        "plate",
+        "first_time",
+        F.when(swapped, F.col("second_location")).otherwise(F.col("first_location")).alias("first_location"),
+        "second_time",
+        F.when(swapped, F.col("first_location")).otherwise(F.col("second_location")).alias("second_location"),
+    )
+
+
+def _site(location: str) -> Column:
+    return F.lower(_without_space(F.col(location)))
+
+
+def cloned_plates(passages: DataFrame, seconds: int = 60, delay_seconds: float = 60.0) -> DataFrame:
     """Pairs of sightings of one plate at different intersections at most `seconds` apart.
 
     Returns plate, first_time, first_location, second_time, second_location. Plates compare
@@ -69,18 +163,22 @@ def cloned_plates(passages: DataFrame, seconds: int = 60) -> DataFrame:
 
     Time is cut into slots of `seconds`: the later sighting is in the slot of the earlier one or
     in the next. So the join is on plate and slot, and a plate read all day is spread over its slots.
+
+    A stream needs a watermark on `timestamp`, `delay_seconds` behind the newest passage. It is not joined, as that would
+    keep every sighting of a batch three times.
     """
+    if passages.isStreaming:
+        return _pairs_as_they_come(passages, seconds, delay_seconds)
     sightings = (
         passages.select(plain_plate(F.col("plate_number")).alias("plate"), F.col("timestamp").alias("time"), "location")
         .where((F.col("plate") != "") & F.col("time").isNotNull() & (_without_space(F.col("location")) != ""))
         .distinct()
-        .withColumn("site", F.lower(_without_space(F.col("location"))))
+        .withColumn("site", _site("location"))
         .withColumn("slot", F.floor(F.unix_seconds("time") / seconds))
     )
     first = sightings.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1))).alias("a")
     second = sightings.alias("b")
     in_order = F.struct("a.time", "a.location") < F.struct("b.time", "b.location")
-    # Bounds on both times tell a stream how long to keep a sighting.
     near = (F.col("b.time") >= F.col("a.time")) & (F.col("b.time") <= F.col("a.time") + F.make_dt_interval(secs=F.lit(seconds)))
     pairs = first.join(second, (F.col("a.plate") == F.col("b.plate")) & (F.col("a.slot") == F.col("b.slot")) & in_order & near & (F.col("a.site") != F.col("b.site")))
     return pairs.select(
