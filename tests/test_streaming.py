@@ -20,6 +20,7 @@ from roadlens.streaming.enforcement import (
     await_all,
     cleaned_passages,
     start_enforcement,
+    start_summaries,
     watermark_delay,
 )
 
@@ -111,6 +112,19 @@ def test_window_closes_exactly_one_delay_after_its_end(spark, tmp_path):
     assert watermark_delay(60) == "59999 milliseconds" and watermark_delay(60, "left") == "60000 milliseconds"
 
 
+def test_summary_state_has_a_row_per_window_not_per_plate(spark, tmp_path):
+    source = tmp_path / "passages"
+    source.mkdir()
+    _write_file(source, 0, [_passage(t, f"P{i}") for t in ("14:01", "14:07") for i in range(50)] + [_passage("14:01", None)])
+    stream = read_table_stream(spark, str(source), PASSAGE_SCHEMA)
+    outputs = EnforcementOutputs.under(str(tmp_path / "out"))
+    query = start_summaries(cleaned_passages(stream), outputs.summaries, outputs.summaries_checkpoint)
+    await_all(query)
+    assert [state["numRowsUpdated"] for state in query.recentProgress[0]["stateOperators"]] == [2]
+    found = read_json_output(spark, outputs.summaries, SUMMARY_SCHEMA).collect()
+    assert [(r.total_vehicles, r.distinct_plate_count) for r in found] == [(51, 50)]
+
+
 def _final_watermark(cleaned):
     newest = cleaned.agg(F.max("timestamp")).first()[0]
     return newest - dt.timedelta(minutes=1)
