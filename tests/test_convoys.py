@@ -6,10 +6,12 @@ import datetime as dt
 import re
 from collections import defaultdict
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from conftest import assert_same_rows
+from roadlens.operators import convoys
 from roadlens.operators.convoys import convoy_candidates, largest_sets, whole_convoys
 from roadlens.plans import route_jobs
 from roadlens.sources.tables import read_table
@@ -76,6 +78,26 @@ def test_a_long_column_of_vehicles_is_one_convoy(spark):
     assert [(r.plates, r.size, r.days) for r in found] == [(" ".join(plates), 120, 5)]
 
 
+def test_only_pairs_that_meet_often_leave_their_blocks(spark):
+    meetings = [(d, 7, "crowd", [f"P{i}" for i in range(200)]) for d in range(3)] + [(5, 8, "L", ["P3", "P4"]), (6, 8, "L", ["P3", "P5"])]
+    meetings += [(d, 9, f"alone {i}", [f"P{i}"]) for d in range(3, 5) for i in range(200)]
+    sent = convoys.pairs_of_blocks(convoys.places(reads_of(spark, meetings)), 4).collect()
+    assert len(sent) == 8 and {frozenset((r.plate, r.partner)) for r in sent} == {frozenset(("P3", "P4")), frozenset(("P3", "P5"))}
+
+
+def test_common_codes_in_any_portions(monkeypatch):
+    random = np.random.default_rng(5)
+    for limit in (1, 7, 50, 10_000):
+        monkeypatch.setattr(convoys, "_AT_ONCE", limit)
+        read = [{p: {(int(day) << 40) + int(at) for day, at in random.integers(0, (5, 4), (9, 2))} for p in range(12)} for _ in range(2)]
+        codes = [np.array([code for p in side for code in side[p]]) for side in read]
+        plates = [np.array([p for p in side for _ in side[p]]) for side in read]
+        found = [row for part in convoys.common_codes(codes, plates, 3) for row in zip(*(column.tolist() for column in part))]
+        common = {(p, q): read[0][p] & read[1][q] for p in read[0] for q in read[1]}
+        expected = [(*pair, code) for pair, both in common.items() if len({code >> 40 for code in both}) >= 3 for code in both]
+        assert expected and sorted(found) == sorted(expected)
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 4), st.integers(0, 1), st.sampled_from("LM"), st.sets(st.sampled_from("ABCDEFG"), min_size=1)), min_size=6, max_size=24))
 def test_any_meetings(spark, meetings):
